@@ -1,12 +1,19 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables.
+
+Both sides go through Arrow; timestamps are compared as exact microsecond
+counts (some event times are far beyond the range pandas can hold), integers
+exactly and doubles with a relative tolerance, NaN equal to NaN.
+"""
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TABLES = ("readings", "sensor_feed", "temperatures", "user_actions", "user_behavior", "text_lines")
 
@@ -19,76 +26,91 @@ def sf_dir(sf: str) -> str:
     return os.path.join(data_root(), sf)
 
 
-def duck(sql: str, data_dir: str) -> pd.DataFrame:
+def _plain(table: pa.Table) -> pa.Table:
+    cols = []
+    for name, col in zip(table.column_names, table.columns):
+        if pa.types.is_timestamp(col.type):
+            col = pc.cast(pc.cast(col, pa.timestamp("us", tz=None) if col.type.tz is None else pa.timestamp("us", tz="UTC")), pa.int64())
+        cols.append(col)
+    return pa.table(cols, names=table.column_names)
+
+
+def duck_arrow(sql: str, data_dir: str) -> pa.Table:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    res = con.execute(sql)
+    if hasattr(res, "to_arrow_table"):
+        table = res.to_arrow_table()
+    else:
+        table = res.fetch_arrow_table()
+    return _plain(table)
+
+
+def spark_arrow(df) -> pa.Table:
+    return _plain(df.toArrow())
 
 
 def _norm(v):
     if v is None:
         return ("0null",)
+    if isinstance(v, bool):
+        return ("4bool", v)
+    if isinstance(v, decimal.Decimal):
+        v = int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, int):
+        return ("2num", v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
         return ("2num", v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return ("3ts", v.value // 1000)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return ("3ts", pd.Timestamp(v).value // 1000)
-    if isinstance(v, (int, bool)) and not isinstance(v, bool):
-        return ("2num", float(v))
-    if isinstance(v, bool):
-        return ("4bool", v)
+    if isinstance(v, (list, tuple)):
+        return ("6list", tuple(_norm(x) for x in v))
     return ("5str", str(v))
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        vals = []
-        for v in rec:
-            if v is pd.NaT or (not isinstance(v, (str, bytes, list, tuple)) and pd.isna(v) and not isinstance(v, float)):
-                vals.append(("0null",))
-            else:
-                vals.append(_norm(v))
-        out.append(tuple(vals))
-    return out
+def _rows(table: pa.Table) -> list[tuple]:
+    cols = [c.to_pylist() for c in table.columns]
+    return [tuple(_norm(c[i]) for c in cols) for i in range(table.num_rows)]
 
 
-def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+def _close(a, b, rel: float) -> bool:
     if a[0] != b[0]:
         return False
     if a[0] == "2num":
-        return math.isclose(a[1], b[1], rel_tol=rel, abs_tol=abs_)
+        x, y = a[1], b[1]
+        if isinstance(x, int) and isinstance(y, int):
+            return x == y
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
     return a == b
 
 
-def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> tuple[bool, str]:
-    """Multiset equality of rows with float tolerance; column order from ``expected``."""
-    if list(actual.columns) != list(expected.columns):
-        return False, f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
-    a = sorted(_rows(actual), key=lambda r: tuple(str(x) for x in r))
-    e = sorted(_rows(expected), key=lambda r: tuple(str(x) for x in r))
-    if len(a) != len(e):
-        return False, f"row counts differ: {len(a)} vs {len(e)}"
+def _key(r):
+    return tuple(
+        ("2num", round(x[1], 6)) if x[0] == "2num" and isinstance(x[1], float) else x for x in r
+    )
 
-    def key(r):
-        return tuple(x if x[0] != "2num" else ("2num", round(x[1], 6)) for x in r)
 
-    a = sorted(_rows(actual), key=key)
-    e = sorted(_rows(expected), key=key)
+def tables_equal(actual: pa.Table, expected: pa.Table, rel: float = 1e-9) -> tuple[bool, str]:
+    """Multiset equality of rows; column names and order must match."""
+    if actual.column_names != expected.column_names:
+        return False, f"columns differ: {actual.column_names} vs {expected.column_names}"
+    if actual.num_rows != expected.num_rows:
+        return False, f"row counts differ: {actual.num_rows} vs {expected.num_rows}"
+    a = sorted(_rows(actual), key=lambda r: str(_key(r)))
+    e = sorted(_rows(expected), key=lambda r: str(_key(r)))
     for i, (ra, re_) in enumerate(zip(a, e)):
         if not all(_close(x, y, rel) for x, y in zip(ra, re_)):
             return False, f"row {i} differs: {ra} vs {re_}"
     return True, "ok"
 
 
-def spark_pdf(df) -> pd.DataFrame:
-    return df.toPandas()
+def check_against_sql(df, sql: str, data_dir: str, rel: float = 1e-9) -> tuple[bool, str]:
+    return tables_equal(spark_arrow(df), duck_arrow(sql, data_dir), rel)
+
+
+def pandas_to_arrow(pdf) -> pa.Table:
+    return _plain(pa.Table.from_pandas(pdf, preserve_index=False))

@@ -51,3 +51,39 @@ def scaled_hash_model(s: str, factor: float = 1.23) -> int:
     v = java_string_hash(s) * factor
     v = max(min(v, 2147483647.0), -2147483648.0)
     return int(v)
+
+
+def jvm_double_text(x: float) -> str:
+    """Shortest round-trip digits in JVM layout: plain for 1e-3 <= |x| < 1e7, else d.dddE<n>."""
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0:
+        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+    sign = "-" if x < 0 else ""
+    digits, exp = _shortest_digits(abs(x))
+    if 1e-3 <= abs(x) < 1e7:
+        point = exp + 1
+        if point <= 0:
+            return sign + "0." + "0" * (-point) + digits
+        if point >= len(digits):
+            return sign + digits + "0" * (point - len(digits)) + ".0"
+        return sign + digits[:point] + "." + digits[point:]
+    mant = digits[0] + "." + (digits[1:] or "0")
+    return f"{sign}{mant}E{exp}"
+
+
+def _shortest_digits(v: float) -> tuple[str, int]:
+    s = repr(v)
+    mant, _, e = s.partition("e")
+    exp = int(e) if e else 0
+    if "." in mant:
+        ip, fp = mant.split(".")
+    else:
+        ip, fp = mant, ""
+    digits = (ip + fp).lstrip("0")
+    lead_zeros = len(ip + fp) - len((ip + fp).lstrip("0"))
+    exp10 = exp + len(ip) - 1 - lead_zeros
+    digits = digits.rstrip("0") or "0"
+    return digits, exp10
