@@ -42,12 +42,7 @@ def duck_arrow(sql: str, data_dir: str) -> pa.Table:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    res = con.execute(sql)
-    if hasattr(res, "to_arrow_table"):
-        table = res.to_arrow_table()
-    else:
-        table = res.fetch_arrow_table()
-    return _plain(table)
+    return _plain(con.sql(sql).to_arrow_table())
 
 
 def spark_arrow(df) -> pa.Table:

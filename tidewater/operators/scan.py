@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 20
+# Session setting overriding the block size (rows of one key per block at most).
+BLOCK_SIZE_CONF = "tidewater.scan.blockSize"
 _KINDS = ("sum", "count", "max", "min", "last", "first")
 
 
@@ -119,7 +121,7 @@ def running(
     order: list[str],
     aggs: list[Agg],
     inclusive: bool = True,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = None,
     null_safe_keys: bool = False,
 ) -> DataFrame:
     """Append one column per ``Agg``: its value over the key's earlier rows.
@@ -128,8 +130,11 @@ def running(
     and is used to cut blocks.  ``keys`` may be empty for a global running
     value.  Keys are matched with plain equality, which lets the final join
     reuse the window's partitioning; pass ``null_safe_keys=True`` when a key
-    column can hold nulls.
+    column can hold nulls.  ``block_size`` defaults to the session setting
+    ``tidewater.scan.blockSize``, else 2**20.
     """
+    if block_size is None:
+        block_size = int(df.sparkSession.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE)))
     blk = "__blk"
     vals = [f"__v{i}" for i in range(len(aggs))]
     base = df.withColumn(blk, _block(order[0], block_size))
