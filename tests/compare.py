@@ -89,12 +89,27 @@ def _key(r):
     )
 
 
+def _exact_in_duckdb(actual: pa.Table, expected: pa.Table) -> tuple[bool, str]:
+    con = duckdb.connect()
+    con.register("a", actual)
+    con.register("e", expected)
+    extra = con.sql("SELECT count(*) FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM e)").fetchall()[0][0]
+    missing = con.sql("SELECT count(*) FROM (SELECT * FROM e EXCEPT ALL SELECT * FROM a)").fetchall()[0][0]
+    if extra or missing:
+        sample = con.sql("SELECT * FROM a EXCEPT ALL SELECT * FROM e LIMIT 3").fetchall()
+        return False, f"{extra} unexpected rows, {missing} missing rows; e.g. {sample}"
+    return True, "ok"
+
+
 def tables_equal(actual: pa.Table, expected: pa.Table, rel: float = 1e-9) -> tuple[bool, str]:
     """Multiset equality of rows; column names and order must match."""
     if actual.column_names != expected.column_names:
         return False, f"columns differ: {actual.column_names} vs {expected.column_names}"
     if actual.num_rows != expected.num_rows:
         return False, f"row counts differ: {actual.num_rows} vs {expected.num_rows}"
+    floats = any(pa.types.is_floating(c.type) for c in actual.columns + expected.columns)
+    if not floats and actual.num_rows > 50000:
+        return _exact_in_duckdb(actual, expected)
     a = sorted(_rows(actual), key=lambda r: str(_key(r)))
     e = sorted(_rows(expected), key=lambda r: str(_key(r)))
     for i, (ra, re_) in enumerate(zip(a, e)):

@@ -95,21 +95,21 @@ v AS (SELECT *, coalesce(shape AND timestamp IS NOT NULL AND temperature IS NOT
 """
 
 
-PARSED_FEED_SQL = _parse_sql(True)
+PARSED_FEED_CTE = _parse_sql(True)
 
-SENSOR_FEED_INGEST_SQL = PARSED_FEED_SQL + "SELECT seq, id, timestamp, temperature FROM v WHERE valid"
-SENSOR_FEED_REJECTS_SQL = PARSED_FEED_SQL + "SELECT seq, value FROM v WHERE NOT valid"
-FEED_FREEZING_SIDE_OUTPUT_SQL = PARSED_FEED_SQL + """
+SENSOR_FEED_INGEST_SQL = PARSED_FEED_CTE + "SELECT seq, id, timestamp, temperature FROM v WHERE valid"
+SENSOR_FEED_REJECTS_SQL = PARSED_FEED_CTE + "SELECT seq, value FROM v WHERE NOT valid"
+FEED_FREEZING_SIDE_OUTPUT_SQL = PARSED_FEED_CTE + """
 SELECT seq, id, 'freezing alert for ' || id AS alert FROM v WHERE valid AND temperature < 32.0 AND NOT isnan(temperature)
 """
-FEED_JUMP_ALERTS_SQL = PARSED_FEED_SQL + """,
+FEED_JUMP_ALERTS_SQL = PARSED_FEED_CTE + """,
 k AS (SELECT seq, id, temperature FROM v WHERE valid AND NOT isnan(temperature)),
 p2 AS (SELECT seq, id, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev_temperature, temperature FROM k)
 SELECT seq, id, prev_temperature, temperature FROM p2
 WHERE prev_temperature IS NOT NULL AND NOT isnan(abs(temperature - prev_temperature))
   AND abs(temperature - prev_temperature) > 10.0
 """
-FEED_SLIDING_MIN_SQL = PARSED_FEED_SQL + """,
+FEED_SLIDING_MIN_SQL = PARSED_FEED_CTE + """,
 w AS (
   SELECT v.*, s AS ws FROM v,
        unnest(range(CAST(timestamp - ((timestamp % 3) + 3) % 3 - 9 AS BIGINT),
