@@ -11,13 +11,19 @@ The messages come off a topic as text and are dirty.  A message is valid when
 
 The trimmed rule strips characters at or below U+0020 around each of the
 first three fields; the untrimmed rule keeps the id as is and requires a bare
-timestamp, trimming only the temperature.  Both return the fields plus a
-``valid`` flag, so one pass can route good rows to the readings table and bad
-rows, unchanged, to quarantine.
+timestamp, trimming only the temperature.
+
+The parse is one struct-valued expression.  Intermediate values (the split
+fields, the trimmed texts) are bound once with ``let``, so the optimizer can
+not copy the whole parse into every predicate that reads one of its fields;
+``parsed_rows`` keeps or drops rows through a generator, which filters are not
+pushed beneath, so each message is parsed exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +35,13 @@ NAN_TEXT = "^[+-]?NaN$"
 INFINITY_TEXT = "^[+]?Infinity$"
 NEG_INFINITY_TEXT = "^-Infinity$"
 
+PARSED_FIELDS = ("id", "timestamp", "temperature", "valid")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``."""
+    return F.get(F.transform(F.array(value), body), 0)
+
 
 def parse_long(text: Column) -> Column:
     """Bare signed decimal integer fitting 64 bits, else null."""
@@ -45,38 +58,65 @@ def parse_double(text: Column) -> Column:
     )
 
 
-def _fields(value: Column) -> Column:
-    return java_split(value, ",")
+def _message(value: Column, trim_id_and_time: bool) -> Column:
+    def fields(parts: Column) -> Column:
+        shape = value.isNotNull() & (F.size(parts) >= 3)
+        id_text = F.get(parts, 0)
+        ts_text = F.get(parts, 1)
+        if trim_id_and_time:
+            id_text, ts_text = java_trim(id_text), java_trim(ts_text)
+        texts = F.struct(
+            shape.alias("shape"),
+            F.when(shape, id_text).alias("id"),
+            F.when(shape, ts_text).alias("ts"),
+            F.when(shape, java_trim(F.get(parts, 2))).alias("t"),
+        )
+        return let(texts, typed)
+
+    def typed(t: Column) -> Column:
+        values = F.struct(
+            t["shape"].alias("shape"),
+            t["id"].alias("id"),
+            parse_long(t["ts"]).alias("timestamp"),
+            parse_double(t["t"]).alias("temperature"),
+        )
+        return let(values, checked)
+
+    def checked(v: Column) -> Column:
+        valid = F.coalesce(v["shape"] & v["timestamp"].isNotNull() & v["temperature"].isNotNull(), F.lit(False))
+        return F.struct(v["id"].alias("id"), v["timestamp"].alias("timestamp"), v["temperature"].alias("temperature"), valid.alias("valid"))
+
+    return let(java_split(value, ","), fields)
+
+
+def reading_message(value: Column) -> Column:
+    """Struct ``(id, timestamp, temperature, valid)`` by the trimmed rule."""
+    return _message(value, True)
+
+
+def untrimmed_message(value: Column) -> Column:
+    """Struct ``(id, timestamp, temperature, valid)``: id and time not trimmed."""
+    return _message(value, False)
 
 
 def parse_reading_message(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``id``, ``timestamp``, ``temperature`` and ``valid`` by the trimmed rule."""
-    parts = "_parts"
-    out = df.withColumn(parts, _fields(F.col(value_col)))
-    ok_shape = F.col(value_col).isNotNull() & (F.size(parts) >= 3)
-    id_text = java_trim(F.get(F.col(parts), 0))
-    ts_text = java_trim(F.get(F.col(parts), 1))
-    temp_text = java_trim(F.get(F.col(parts), 2))
-    out = (
-        out.withColumn("id", F.when(ok_shape, id_text))
-        .withColumn("timestamp", F.when(ok_shape, parse_long(ts_text)))
-        .withColumn("temperature", F.when(ok_shape, parse_double(temp_text)))
-    )
-    valid = ok_shape & F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False))).drop(parts)
+    """``df`` plus ``id``, ``timestamp``, ``temperature`` and ``valid`` (trimmed rule)."""
+    return _with_fields(df, reading_message(F.col(value_col)))
 
 
 def parse_untrimmed_message(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``id``, ``timestamp``, ``temperature``, ``valid``: id and time not trimmed."""
-    parts = "_parts"
-    out = df.withColumn(parts, _fields(F.col(value_col)))
-    ok_shape = F.col(value_col).isNotNull() & (F.size(parts) >= 3)
-    out = (
-        out.withColumn("id", F.when(ok_shape, F.get(F.col(parts), 0)))
-        .withColumn("timestamp", F.when(ok_shape, parse_long(F.get(F.col(parts), 1))))
-        .withColumn(
-            "temperature", F.when(ok_shape, parse_double(java_trim(F.get(F.col(parts), 2))))
-        )
-    )
-    valid = ok_shape & F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False))).drop(parts)
+    """``df`` plus ``id``, ``timestamp``, ``temperature`` and ``valid`` (untrimmed rule)."""
+    return _with_fields(df, untrimmed_message(F.col(value_col)))
+
+
+def _with_fields(df: DataFrame, parsed: Column) -> DataFrame:
+    others = [F.col(c) for c in df.columns if c not in PARSED_FIELDS]
+    return df.select(*others, F.inline(F.array(parsed)))
+
+
+def parsed_rows(df: DataFrame, valid: bool = True, value_col: str = "value", trimmed: bool = True) -> DataFrame:
+    """Only the valid (or only the invalid) messages, each parsed once."""
+    parsed = (reading_message if trimmed else untrimmed_message)(F.col(value_col))
+    keep = F.filter(F.array(parsed), lambda p: p["valid"] if valid else ~p["valid"])
+    others = [F.col(c) for c in df.columns if c not in PARSED_FIELDS]
+    return df.select(*others, F.inline(keep))

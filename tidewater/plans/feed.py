@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import double_text
-from tidewater.functions.parsing import parse_reading_message, parse_untrimmed_message
+from tidewater.functions.parsing import parse_reading_message, parsed_rows
 from tidewater.operators import alerts, routing, windows
 from tidewater.sources.tables import read_table
 
@@ -21,7 +21,8 @@ def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_feed(spark, data_dir).where("valid").select("seq", "id", "timestamp", "temperature")
+    raw = read_table(spark, data_dir, "sensor_feed").select("seq", "value")
+    return parsed_rows(raw, valid=True).select("seq", "id", "timestamp", "temperature")
 
 
 def sensor_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that fail the parse rule, exactly as received."""
-    return parsed_feed(spark, data_dir).where(~F.col("valid")).select("seq", "value")
+    raw = read_table(spark, data_dir, "sensor_feed").select("seq", "value")
+    return parsed_rows(raw, valid=False).select("seq", "value")
 
 
 def readings_kafka_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def feed_freezing_side_output(spark: SparkSession, data_dir: str, threshold: flo
 def feed_tumbling_counts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Parsed messages per sensor per tumbling window, parsing without trimming."""
     raw = read_table(spark, data_dir, "sensor_feed").select("seq", "value")
-    parsed = parse_untrimmed_message(raw).where("valid")
+    parsed = parsed_rows(raw, valid=True, trimmed=False)
     return windows.tumbling_count(parsed, "id", "timestamp", size, F.lit(1))
 
 
