@@ -51,8 +51,8 @@ class Agg:
 
 
 def _block(order_col: str, block_size: int) -> Column:
-    c = F.col(order_col)
-    return ((c - F.pmod(c, F.lit(block_size))) / F.lit(block_size)).cast("long")
+    # Exact integer floor division, also for negative offsets.
+    return F.expr(f"(`{order_col}` - pmod(`{order_col}`, {int(block_size)})) div {int(block_size)}")
 
 
 def _within(agg: Agg, src: str, w: Window) -> Column:
@@ -152,7 +152,8 @@ def running(
     for wc, v, agg in zip(within_cols, vals, aggs):
         rows = rows.withColumn(wc, _within(agg, v, w_in))
 
-    order_struct = F.struct(*[F.col(o) for o in order])
+    # A single integral order column keeps the summary a hash aggregate.
+    order_struct = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
     sums = [f"__s{i}" for i in range(len(aggs))]
     summary = base.groupBy(*keys, blk).agg(
         *[_summary(agg, v, order_struct).alias(s) for s, v, agg in zip(sums, vals, aggs)]

@@ -5,8 +5,8 @@ Beyer et al., 2007): hash every value, keep the ``k`` smallest distinct hashes
 per key.  A key with fewer than ``k`` distinct values keeps all of them and
 its count is exact; otherwise the k-th smallest hash ``u`` (scaled to (0, 1))
 gives the estimate ``(k - 1) / u`` with relative standard error about
-``1 / sqrt(k - 2)``.  The per-key limit runs as a window group limit, so each
-map task ships at most ``k`` hashes per key.
+``1 / sqrt(k - 2)``.  Each task reduces its rows to at most ``k`` hashes per
+key before the shuffle, so a hot key costs ``k`` rows per task.
 
 ``heavy_hitters`` uses mergeable Misra-Gries summaries (Misra and Gries, 1982;
 Agarwal et al., *Mergeable Summaries*, 2012).  Each task folds its rows into
@@ -29,14 +29,31 @@ TWO_POW_64 = 18446744073709551616.0
 TWO_POW_63 = 9223372036854775808.0
 
 
+def _k_smallest(key: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for pdf in batches:
+            cur = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            cur = cur.drop_duplicates().sort_values([key, "_h"], kind="stable")
+            kept = cur[cur.groupby(key, sort=False).cumcount() < k]
+        if kept is not None and len(kept):
+            yield kept.reset_index(drop=True)
+
+    return summarise
+
+
 def distinct_per_key(df: DataFrame, key: str, value_col: str, k: int = 8192, out_col: str = "distinct_est") -> DataFrame:
-    """Estimated number of distinct ``value_col`` per ``key`` (exact below ``k``)."""
-    hashed = df.select(key, F.xxhash64(F.col(value_col)).alias("_h"))
+    """Estimated number of distinct ``value_col`` per ``key`` (exact below ``k``).
+
+    Each task first keeps, per key, its ``k`` smallest distinct hashes; the
+    merge then ranks at most ``k`` hashes per key and task.
+    """
+    hashed = df.select(F.col(key).cast("bigint").alias(key), F.xxhash64(F.col(value_col)).alias("_h"))
+    partial = hashed.mapInPandas(_k_smallest(key, k), f"{key} BIGINT, _h BIGINT")
+    merged = partial.select(key, "_h").distinct()
     w = Window.partitionBy(key).orderBy("_h")
-    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
-    per_key = smallest.groupBy(key).agg(
-        F.max("_r").alias("_m"), F.max("_h").alias("_hk")
-    )
+    smallest = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    per_key = smallest.groupBy(key).agg(F.max("_r").alias("_m"), F.max("_h").alias("_hk"))
     unit = (F.col("_hk").cast("double") + F.lit(TWO_POW_63) + F.lit(1.0)) / F.lit(TWO_POW_64)
     est = F.when(F.col("_m") < k, F.col("_m").cast("double")).otherwise(F.lit(float(k - 1)) / unit)
     return per_key.select(key, est.alias(out_col))
