@@ -10,7 +10,7 @@ import pandas as pd
 RISING_SUFFIX = " 温度连续上升"
 
 
-def rising_alerts_model(readings: pd.DataFrame, delay: int = 5) -> pd.DataFrame:
+def rising_alerts_model(readings: pd.DataFrame, delay: int = 5, flush: bool = True) -> pd.DataFrame:
     rows = readings.sort_values("seq")
     state: dict[str, tuple[float, int | None, int | None]] = {}
     out = []
@@ -27,7 +27,7 @@ def rising_alerts_model(readings: pd.DataFrame, delay: int = 5) -> pd.DataFrame:
             armed, armed_seq = int(ts) + delay, int(seq)
         state[sid] = (t, armed, armed_seq)
     for sid, (_, armed, armed_seq) in state.items():
-        if armed is not None:
+        if armed is not None and flush:
             out.append((armed_seq, sid, armed))
     return pd.DataFrame(
         {

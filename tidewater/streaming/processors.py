@@ -120,3 +120,57 @@ class WordCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RISING_SCHEMA = "arm_seq BIGINT, id STRING, alert_time BIGINT, message STRING"
+
+
+class RisingAlertProcessor(StatefulProcessor):
+    """Rising-temperature alerts with event-time deadlines kept as state.
+
+    State per sensor: the previous kept value, the armed deadline and the
+    arrival offset of the row that armed it.  A deadline fires when a later
+    reading of the sensor is past it; a deadline still armed when the input
+    ends stays in the state until a later reading arrives (the batch job
+    ``operators.alerts.rising_alerts`` fires it at the end of its input).
+    """
+
+    def __init__(self, delay: int = 5, suffix: str = " 温度连续上升"):
+        self.delay = int(delay)
+        self.suffix = suffix
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("rising", "prev DOUBLE, armed BIGINT, armed_seq BIGINT")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _concat(rows)
+        t = pdf["temperature"].to_numpy(dtype="float64")
+        pdf = pdf[~np.isnan(t)].sort_values("seq")
+        if pdf.empty:
+            return
+        prev, armed, armed_seq = self.state.get() if self.state.exists() else (0.0, None, None)
+        out_seq, out_time = [], []
+        for seq, ts, v in zip(pdf["seq"].to_numpy(), pdf["timestamp"].to_numpy(), pdf["temperature"].to_numpy()):
+            if armed is not None and armed < ts:
+                out_seq.append(armed_seq)
+                out_time.append(armed)
+                armed, armed_seq = None, None
+            if v < prev or prev == 0.0:
+                armed, armed_seq = None, None
+            elif v > prev and armed is None:
+                armed, armed_seq = int(ts) + self.delay, int(seq)
+            prev = float(v)
+        self.state.update((prev, armed, armed_seq))
+        if out_seq:
+            sid = key[0]
+            yield pd.DataFrame(
+                {
+                    "arm_seq": np.array(out_seq, dtype="int64"),
+                    "id": [sid] * len(out_seq),
+                    "alert_time": np.array(out_time, dtype="int64"),
+                    "message": [sid + self.suffix] * len(out_seq),
+                }
+            )
+
+    def close(self) -> None:
+        pass
