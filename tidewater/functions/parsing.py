@@ -120,3 +120,79 @@ def parsed_rows(df: DataFrame, valid: bool = True, value_col: str = "value", tri
     keep = F.filter(F.array(parsed), lambda p: p["valid"] if valid else ~p["valid"])
     others = [F.col(c) for c in df.columns if c not in PARSED_FIELDS]
     return df.select(*others, F.inline(keep))
+
+
+def _typed(text: Column, data_type) -> Column:
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type.simpleString()))
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return parse_double(text).cast(data_type.simpleString())
+    if isinstance(data_type, T.StringType):
+        return text
+    return text.try_cast(data_type.simpleString())
+
+
+def delimited_record(value: Column, schema: str, sep: str = ",", trim: bool = True) -> Column:
+    """Struct of the typed fields of ``schema`` plus ``valid``, from one delimited line.
+
+    JVM split rules (trailing empty fields dropped, extra fields ignored); each
+    field optionally trimmed of characters at or below U+0020; numbers must be
+    plain decimal text.  A line is valid when it has enough fields and every
+    field converts; string fields are taken as they are.
+    """
+    from pyspark.sql.types import StructType
+
+    fields = StructType.fromDDL(schema).fields
+    n = len(fields)
+
+    def texts(parts: Column) -> Column:
+        shape = value.isNotNull() & (F.size(parts) >= n)
+        cols = []
+        for i, f in enumerate(fields):
+            t = F.get(parts, i)
+            cols.append(F.when(shape, java_trim(t) if trim else t).alias(f.name))
+        return let(F.struct(shape.alias("_shape"), *cols), typed)
+
+    def typed(t: Column) -> Column:
+        cols = [_typed(t[f.name], f.dataType).alias(f.name) for f in fields]
+        return let(F.struct(t["_shape"].alias("_shape"), *cols), checked)
+
+    def checked(v: Column) -> Column:
+        ok = v["_shape"]
+        for f in fields:
+            ok = ok & v[f.name].isNotNull()
+        return F.struct(*[v[f.name].alias(f.name) for f in fields], F.coalesce(ok, F.lit(False)).alias("valid"))
+
+    return let(java_split(value, sep), texts)
+
+
+def parse_delimited(
+    df: DataFrame, schema: str, value_col: str = "value", sep: str = ",", trim: bool = True, on_error: str = "quarantine"
+):
+    """Typed records from delimited text lines, with a choice of what bad lines do.
+
+    ``on_error``: ``"quarantine"`` returns ``(records, rejects)`` where rejects
+    are the input rows unchanged; ``"drop"`` returns the records only;
+    ``"fail"`` returns the records and makes the job fail on the first bad line.
+    """
+    from pyspark.sql.types import StructType
+
+    names = [f.name for f in StructType.fromDDL(schema).fields]
+    record = delimited_record(F.col(value_col), schema, sep, trim)
+    others = [F.col(c) for c in df.columns if c != value_col and c not in names]
+    if on_error == "fail":
+        checked = F.when(
+            record["valid"], record
+        ).otherwise(F.raise_error(F.concat(F.lit("unparseable line: "), F.coalesce(F.col(value_col), F.lit("null")))))
+        return df.select(*others, checked.alias("_r")).select(*others, *[F.col(f"_r.{n}") for n in names])
+    keep = F.filter(F.array(record), lambda r: r["valid"])
+    records = df.select(*others, F.inline(keep)).drop("valid")
+    if on_error == "drop":
+        return records
+    if on_error != "quarantine":
+        raise ValueError(f"on_error must be quarantine, drop or fail, not {on_error!r}")
+    bad = F.filter(F.array(record), lambda r: ~r["valid"])
+    rejects = df.select("*", F.size(bad).alias("_bad")).where(F.col("_bad") > 0).drop("_bad")
+    return records, rejects

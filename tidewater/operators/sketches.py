@@ -29,15 +29,26 @@ TWO_POW_64 = 18446744073709551616.0
 TWO_POW_63 = 9223372036854775808.0
 
 
-def _k_smallest(key: str, k: int):
+def _k_smallest(key: str, k: int, buffer_rows: int = 1 << 20):
+    def reduce(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        cur = pd.concat(frames, ignore_index=True).drop_duplicates().sort_values([key, "_h"], kind="stable")
+        return cur[cur.groupby(key, sort=False).cumcount() < k]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        # Batches are buffered and reduced whenever the buffer doubles, so the
+        # work stays O(n log n) and memory stays bounded by the summary.
+        frames, buffered, floor = [], 0, buffer_rows
         for pdf in batches:
-            cur = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            cur = cur.drop_duplicates().sort_values([key, "_h"], kind="stable")
-            kept = cur[cur.groupby(key, sort=False).cumcount() < k]
-        if kept is not None and len(kept):
-            yield kept.reset_index(drop=True)
+            frames.append(pdf)
+            buffered += len(pdf)
+            if buffered > floor:
+                kept = reduce(frames)
+                frames, buffered = [kept], len(kept)
+                floor = max(buffer_rows, 2 * len(kept))
+        if frames:
+            kept = reduce(frames)
+            if len(kept):
+                yield kept.reset_index(drop=True)
 
     return summarise
 

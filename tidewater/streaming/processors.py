@@ -174,3 +174,53 @@ class RisingAlertProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+# The processor also returns ``avg_is_nan``: a NaN leaving a pandas function
+# arrives as null, so the flag lets the caller restore it.
+CHANGELOG_SCHEMA = "seq BIGINT, is_add BOOLEAN, id STRING, avg_temp DOUBLE, avg_is_nan BOOLEAN"
+
+
+class MeanChangelogProcessor(StatefulProcessor):
+    """Retract / add changelog of a per-key running mean.
+
+    State per key: the running sum and count.  The first value of a key adds
+    its mean; a value that changes the mean retracts the old mean and adds the
+    new one; an unchanged mean (NaN after NaN included) emits nothing.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", "total DOUBLE, n BIGINT")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _concat(rows).sort_values("seq")
+        if pdf.empty:
+            return
+        total0, n0 = self.acc.get() if self.acc.exists() else (0.0, 0)
+        vals = pdf["temperature"].to_numpy(dtype="float64")
+        sums = total0 + np.cumsum(vals)
+        counts = n0 + np.arange(1, len(vals) + 1)
+        new = sums / counts
+        old = np.concatenate([[total0 / n0 if n0 else np.nan], new[:-1]])
+        first = counts == 1
+        same = (old == new) | (np.isnan(old) & np.isnan(new))
+        changed = ~first & ~same
+        self.acc.update((float(sums[-1]), int(counts[-1])))
+        seqs = pdf["seq"].to_numpy()
+        sid = key[0]
+        adds = first | changed
+        avg = np.concatenate([old[changed], new[adds]])
+        out = pd.DataFrame(
+            {
+                "seq": np.concatenate([seqs[changed], seqs[adds]]),
+                "is_add": np.concatenate([np.zeros(changed.sum(), dtype=bool), np.ones(adds.sum(), dtype=bool)]),
+                "id": sid,
+                "avg_temp": avg,
+                "avg_is_nan": np.isnan(avg),
+            }
+        )
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
