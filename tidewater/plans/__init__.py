@@ -7,3 +7,14 @@ log), ``behavior`` (behaviour log) and ``text`` (landed text lines).  Each
 module also holds, beside its jobs, reference SQL for an embedded SQL engine
 that states what a job returns; the tests compare the two.
 """
+
+
+def jobs() -> dict:
+    """Every batch job by name, for the command-line runner."""
+    from tidewater.plans import behavior, clicks, feed, sensors, stores, text
+
+    found = {}
+    for mod in (sensors, feed, stores, clicks, behavior, text):
+        for name in getattr(mod, "JOBS", ()):
+            found[name] = getattr(mod, name)
+    return found

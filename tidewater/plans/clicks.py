@@ -97,3 +97,14 @@ def final_distinct_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 FINAL_DISTINCT_CLICK_RATE_SQL = _FINAL_SQL.format(
     src="(SELECT DISTINCT user_id, item_id, action FROM user_actions WHERE action IN ('show', 'click'))"
 )
+
+
+# Jobs runnable by name.
+JOBS = (
+    "distinct_click_rate",
+    "final_click_rate",
+    "final_distinct_click_rate",
+    "running_click_rate",
+    "user_action_dedup",
+    "user_action_validation",
+)

@@ -125,3 +125,15 @@ FEED_TUMBLING_COUNTS_SQL = _parse_sql(False) + """
 SELECT id, make_timestamp((timestamp - ((timestamp % 10) + 10) % 10) * 1000000) AS window_start, count(*) AS cnt
 FROM v WHERE valid GROUP BY ALL
 """
+
+
+# Jobs runnable by name.
+JOBS = (
+    "feed_freezing_side_output",
+    "feed_jump_alerts",
+    "feed_sliding_min",
+    "feed_tumbling_counts",
+    "readings_kafka_relay",
+    "sensor_feed_ingest",
+    "sensor_feed_rejects",
+)

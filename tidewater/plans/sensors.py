@@ -477,3 +477,40 @@ def _sliding_late_sql(delay_ms: int, marker: str | None = None) -> str:
 SLIDING_MIN_LATE_DROP_SQL = _sliding_late_sql(1000)
 SLIDING_MIN_PERIODIC_WATERMARK_SQL = _sliding_late_sql(3000)
 SLIDING_MIN_PUNCTUATED_WATERMARK_SQL = _sliding_late_sql(1000, "sensor_1")
+
+
+# Jobs runnable by name.
+JOBS = (
+    "alerts_per_sensor",
+    "average_temperature_changelog",
+    "average_temperature_per_sensor",
+    "filter_sensor_prefix",
+    "freezing_side_output",
+    "jump_alerts",
+    "jump_alerts_zero_baseline",
+    "late_readings_dropped",
+    "latest_reading_per_sensor",
+    "map_with_setup",
+    "readings_dedup",
+    "readings_table_scan",
+    "readings_with_event_time",
+    "rising_temperature_alerts",
+    "running_reduce_readings",
+    "running_sum_temperature",
+    "sensor_1_selection",
+    "sensor_id_hash",
+    "sensor_id_split",
+    "sensor_window_stats",
+    "sliding_min_late_drop",
+    "sliding_min_periodic_watermark",
+    "sliding_min_punctuated_watermark",
+    "sliding_min_temperature",
+    "temperature_split_select",
+    "top2_temperatures",
+    "top2_temperatures_padded",
+    "tumbling_counts_ascending_watermark",
+    "tumbling_counts_late_drop",
+    "tumbling_sensor_counts",
+    "union_split_streams",
+    "warning_connect_comap",
+)

@@ -65,3 +65,13 @@ WORD_COUNT_TOP_N_SQL = _tokens_sql(_SPACE) + """
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt FROM (
   SELECT token AS word, count(*) AS cnt FROM tok GROUP BY token ORDER BY cnt DESC, word LIMIT 20)
 """
+
+
+# Jobs runnable by name.
+JOBS = (
+    "batch_word_count",
+    "final_whitespace_word_count",
+    "line_tokens",
+    "streaming_word_count",
+    "word_count_top_n",
+)
