@@ -40,7 +40,7 @@ def test_heavy_hitters_under_pressure(spark):
     assert got[7] <= 6008 and got[7] >= 6008 - 49000 / 201
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_users_exact_below_k(spark, data_root, sf):
     d = os.path.join(data_root, sf)
     pv = pd.read_parquet(os.path.join(d, "user_behavior.parquet"))
@@ -53,6 +53,16 @@ def test_distinct_users_exact_below_k(spark, data_root, sf):
 
 def test_distinct_estimate_above_k(spark):
     df = spark.range(0, 200000).select((F.col("id") % 3).alias("k"), F.col("id").alias("u"))
-    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", k=4096, out_col="est").collect()}
+    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", k=256, out_col="est").collect()}
     for k in range(3):
         assert abs(got[k] - 200000 / 3) <= 0.05 * 200000 / 3
+
+
+def test_distinct_mixed_small_and_large_keys(spark):
+    # Key 0 has 50 distinct values repeated many times, key 1 has 30000 distinct values.
+    small = spark.range(0, 20000).select(F.lit(0).alias("k"), (F.col("id") % 50).alias("u"))
+    large = spark.range(0, 30000).select(F.lit(1).alias("k"), F.col("id").alias("u"))
+    df = small.unionByName(large).repartition(6)
+    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", k=64, out_col="est").collect()}
+    assert got[0] == 50.0
+    assert abs(got[1] - 30000) <= 0.05 * 30000

@@ -1,12 +1,11 @@
 """Small-memory estimates for very large logs.
 
-``distinct_per_key`` is a k-minimum-values sketch (Bar-Yossef et al., 2002;
-Beyer et al., 2007): hash every value, keep the ``k`` smallest distinct hashes
-per key.  A key with fewer than ``k`` distinct values keeps all of them and
-its count is exact; otherwise the k-th smallest hash ``u`` (scaled to (0, 1))
-gives the estimate ``(k - 1) / u`` with relative standard error about
-``1 / sqrt(k - 2)``.  Each task reduces its rows to at most ``k`` hashes per
-key before the shuffle, so a hot key costs ``k`` rows per task.
+``distinct_per_key`` keeps, in every task, the ``k`` smallest distinct value
+hashes per key (the summary of a k-minimum-values sketch, Bar-Yossef et al.,
+2002).  Keys with fewer than ``k`` distinct values are counted exactly from
+these summaries; the few keys above get a HyperLogLog estimate (Flajolet et
+al., 2007; Heule et al., 2013) over their own rows.  A hot key costs ``k``
+rows per task in the shuffle, never all of its rows.
 
 ``heavy_hitters`` uses mergeable Misra-Gries summaries (Misra and Gries, 1982;
 Agarwal et al., *Mergeable Summaries*, 2012).  Each task folds its rows into
@@ -22,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TWO_POW_64 = 18446744073709551616.0
@@ -53,21 +52,46 @@ def _k_smallest(key: str, k: int, buffer_rows: int = 1 << 20):
     return summarise
 
 
-def distinct_per_key(df: DataFrame, key: str, value_col: str, k: int = 8192, out_col: str = "distinct_est") -> DataFrame:
-    """Estimated number of distinct ``value_col`` per ``key`` (exact below ``k``).
-
-    Each task first keeps, per key, its ``k`` smallest distinct hashes; the
-    merge then ranks at most ``k`` hashes per key and task.
+def distinct_per_key(
+    df: DataFrame,
+    key: str,
+    value_col: str,
+    k: int = 1024,
+    out_col: str = "distinct_est",
+    rsd: float = 0.01,
+    broadcast_limit: int = 100_000,
+) -> DataFrame:
+    """Number of distinct ``value_col`` per ``key``: exact below ``k``, estimated above.
+
+    1. Each task keeps, per key, its ``k`` smallest distinct value hashes.
+    2. The union of these summaries is counted per key with a two-phase
+       distinct aggregation.  A key with fewer than ``k`` distinct hashes in the
+       union was never truncated by any task (a truncating task alone holds
+       ``k``), so that count is exact.
+    3. Keys at or above ``k`` get a HyperLogLog estimate (relative standard
+       error ``rsd``) computed over their own rows only; their set is broadcast
+       when it holds at most ``broadcast_limit`` keys and shuffled otherwise.
     """
     hashed = df.select(F.col(key).cast("bigint").alias(key), F.xxhash64(F.col(value_col)).alias("_h"))
     partial = hashed.mapInPandas(_k_smallest(key, k), f"{key} BIGINT, _h BIGINT")
-    merged = partial.select(key, "_h").distinct()
-    w = Window.partitionBy(key).orderBy("_h")
-    smallest = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    per_key = smallest.groupBy(key).agg(F.max("_r").alias("_m"), F.max("_h").alias("_hk"))
-    unit = (F.col("_hk").cast("double") + F.lit(TWO_POW_63) + F.lit(1.0)) / F.lit(TWO_POW_64)
-    est = F.when(F.col("_m") < k, F.col("_m").cast("double")).otherwise(F.lit(float(k - 1)) / unit)
-    return per_key.select(key, est.alias(out_col))
+    exact = partial.groupBy(key).agg(F.count_distinct("_h").alias("_m"))
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # One row per key, written once to the shared checkpoint folder so the
+        # size check and the result do not summarise the input twice.
+        exact = exact.checkpoint(eager=True)
+    big = exact.where(F.col("_m") >= k).select(key)
+    n_big = big.count()
+    if not n_big:
+        return exact.select(key, F.col("_m").cast("double").alias(out_col))
+    side = F.broadcast(big) if n_big <= broadcast_limit else big
+    est = (
+        df.join(side, key, "left_semi")
+        .groupBy(key)
+        .agg(F.approx_count_distinct(value_col, rsd).cast("double").alias("_est"))
+    )
+    joined = exact.join(est, key, "left")
+    value = F.when(F.col("_m") < k, F.col("_m").cast("double")).otherwise(F.col("_est"))
+    return joined.select(key, value.alias(out_col))
 
 
 def _misra_gries(key: str, capacity: int):
@@ -100,9 +124,11 @@ def heavy_hitters(
         _misra_gries(key, capacity), f"{key} BIGINT, _c BIGINT, _total BIGINT"
     )
     merged = summaries.groupBy(key).agg(F.sum("_c").alias("_c"), F.sum("_total").alias("_total"))
-    # One row per surviving counter: the total joins them through a window over
-    # a table bounded by capacity x number of tasks.
-    with_total = merged.withColumn("_v", F.sum("_total").over(Window.partitionBy()))
-    return with_total.where(
-        F.col(key).isNotNull() & (F.col("_c") >= F.col("_v") * F.lit(report_share))
-    ).select(key, F.col("_c").cast("double").alias(out_col))
+    # The total is the one row with a null key; it reaches every counter through
+    # a broadcast of exactly one row.
+    total = merged.where(F.col(key).isNull()).select(F.lit(1).alias("_one"), F.col("_total").alias("_v"))
+    counters = merged.where(F.col(key).isNotNull()).withColumn("_one", F.lit(1))
+    with_total = counters.join(F.broadcast(total), "_one")
+    return with_total.where(F.col("_c") >= F.col("_v") * F.lit(report_share)).select(
+        key, F.col("_c").cast("double").alias(out_col)
+    )
