@@ -51,3 +51,19 @@ def test_matches_sql_with_tiny_blocks(spark, data_root, mod, name):
     finally:
         spark.conf.unset("tidewater.scan.blockSize")
     assert ok, msg
+
+
+@pytest.mark.parametrize(
+    "sql_form,expr_form",
+    [
+        ("sensor_1_selection", "sensor_selection_expr"),
+        ("sensor_id_hash", "sensor_id_hash_expr"),
+        ("sensor_id_split", "sensor_id_split_expr"),
+    ],
+)
+def test_sql_and_expression_forms_agree(spark, data_root, sql_form, expr_form):
+    from tests.compare import spark_arrow, tables_equal
+
+    d = os.path.join(data_root, "odd")
+    ok, msg = tables_equal(spark_arrow(getattr(sensors, sql_form)(spark, d)), spark_arrow(getattr(sensors, expr_form)(spark, d)))
+    assert ok, msg
