@@ -164,3 +164,25 @@ def test_late_data_drop(spark, tables):
     counts = {str(r["window_start"])[-8:]: r["cnt"] for r in sensors.tumbling_counts_late_drop(spark, d).collect()}
     assert counts == {"00:01:40": 1, "00:01:50": 2}
     assert _seqs(sensors.late_readings_dropped(spark, d)) == [3, 4]
+
+
+def test_feed_rising_alerts_match_model(spark, data_root):
+    import os
+
+    from tests.compare import duck_arrow, pandas_to_arrow, spark_arrow, tables_equal
+    from tests.models import rising_alerts_model
+    from tidewater.plans import feed
+    from tidewater.plans.feed import SENSOR_FEED_INGEST_SQL
+
+    d = os.path.join(data_root, "odd")
+    parsed = duck_arrow(SENSOR_FEED_INGEST_SQL, d).to_pandas()
+    ok, msg = tables_equal(spark_arrow(feed.feed_rising_alerts(spark, d)), pandas_to_arrow(rising_alerts_model(parsed, 5)))
+    assert ok, msg
+
+
+def test_validation_partitions_actions(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "odd")
+    total = spark.read.parquet(f"{d}/user_actions.parquet").count()
+    assert clicks.user_action_validation(spark, d).count() + clicks.user_action_rejects(spark, d).count() == total

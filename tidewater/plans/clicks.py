@@ -22,9 +22,15 @@ def user_action_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_action_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine side of validation: rows whose action is not exactly show or click, unchanged."""
     return running.invalid_actions(_actions(spark, data_dir))
 
 
+USER_ACTION_REJECTS_SQL = """
+SELECT seq, user_id, item_id, action FROM user_actions WHERE action IS NULL OR action NOT IN ('show', 'click')
+"""
+
+
 USER_ACTION_VALIDATION_SQL = """
 SELECT seq, user_id, item_id, action FROM user_actions WHERE action IN ('show', 'click')
 """
@@ -106,5 +112,6 @@ JOBS = (
     "final_distinct_click_rate",
     "running_click_rate",
     "user_action_dedup",
+    "user_action_rejects",
     "user_action_validation",
 )

@@ -51,6 +51,11 @@ def feed_jump_alerts(spark: SparkSession, data_dir: str, threshold: float = 10.0
     return alerts.jump_alerts(feed_readings(spark, data_dir), threshold)
 
 
+def feed_rising_alerts(spark: SparkSession, data_dir: str, delay: int = 5) -> DataFrame:
+    """Rising-temperature alerts over the parsed message stream, the process-function job's printed branch."""
+    return alerts.rising_alerts(feed_readings(spark, data_dir), delay)
+
+
 def feed_sliding_min(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 3) -> DataFrame:
     """Sliding-window minimum per sensor over the parsed message stream."""
     return windows.sliding_min(feed_readings(spark, data_dir), "id", "timestamp", "temperature", size, slide)
@@ -131,6 +136,7 @@ FROM v WHERE valid GROUP BY ALL
 JOBS = (
     "feed_freezing_side_output",
     "feed_jump_alerts",
+    "feed_rising_alerts",
     "feed_sliding_min",
     "feed_tumbling_counts",
     "readings_kafka_relay",
