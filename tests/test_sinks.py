@@ -102,3 +102,28 @@ def test_main_and_side_outputs(spark, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "main")).count() == 6
     assert spark.read.parquet(str(tmp_path / "side")).count() == 2
     assert sensors.freezing_side_output(spark, d).count() == 2
+
+
+def test_streaming_upserts_survive_restart(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewater.sinks.upsert import upsert_batch_writer
+    from tidewater.sources.tables import SCHEMAS
+    from tidewater.streaming.jobs import read_readings_stream, run_available
+
+    d = os.path.join(data_root, "odd")
+    db = str(tmp_path / "store.db")
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE temperatures (sensor TEXT PRIMARY KEY, temp REAL)")
+    con.executemany("INSERT INTO temperatures VALUES (?, ?)", [(r["sensor"], r["temp"]) for r in spark.read.parquet(f"{d}/temperatures.parquet").collect()])
+    con.commit()
+    readings = spark.read.schema(SCHEMAS["readings"]).parquet(f"{d}/readings.parquet")
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    cut = readings.approxQuantile("seq", [0.5], 0.0)[0]
+    writer = upsert_batch_writer(_connect(db), upsert_statement("temperatures", "sensor", "temp"))
+    for part in (readings.where(F.col("seq") < cut), readings.where(F.col("seq") >= cut)):
+        part.write.mode("append").parquet(landing)
+        run_available(read_readings_stream(spark, landing), ckpt, writer)
+    got = dict(con.execute("SELECT sensor, temp FROM temperatures").fetchall())
+    expected = {r["sensor"]: r["temp"] for r in stores.latest_temperature_upsert(spark, d).collect()}
+    assert got == expected

@@ -85,8 +85,3 @@ def freezing_alerts(
     return df.where(below(value_col, threshold)).select(
         "seq", id_col, F.concat(F.lit("freezing alert for "), F.col(id_col)).alias("alert")
     )
-
-
-def with_side_output(df: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The main stream (every row, unchanged) and its side output."""
-    return df, side

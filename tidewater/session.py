@@ -9,7 +9,6 @@ of holding every key in executor memory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -88,7 +87,3 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return int(os.environ.get("TIDEWATER_PARALLELISM", spark.sparkContext.defaultParallelism))
