@@ -18,6 +18,11 @@ table in one task.
    blocks of the key;
 4. the two are combined after a join on (key, block).
 
+The block size balances the two levels: a block is at most ``block_size``
+rows of one key (2**16 by default), and the summary table holds one row per
+non-empty (key, block), so for 10**12 rows a global scan sorts about 1.5e7
+summary rows in its final step.
+
 Supported aggregates are associative: ``sum``, ``count``, ``max``, ``min``,
 ``last`` (latest non-null value) and ``first`` (earliest non-null value).
 Frames are either all earlier rows (``inclusive=False``) or earlier rows and
@@ -31,7 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1 << 20
+DEFAULT_BLOCK_SIZE = 1 << 16
 # Session setting overriding the block size (rows of one key per block at most).
 BLOCK_SIZE_CONF = "tidewater.scan.blockSize"
 _KINDS = ("sum", "count", "max", "min", "last", "first")
@@ -131,7 +136,7 @@ def running(
     value.  Keys are matched with plain equality, which lets the final join
     reuse the window's partitioning; pass ``null_safe_keys=True`` when a key
     column can hold nulls.  ``block_size`` defaults to the session setting
-    ``tidewater.scan.blockSize``, else 2**20.
+    ``tidewater.scan.blockSize``, else 2**16.
     """
     if block_size is None:
         block_size = int(df.sparkSession.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE)))
