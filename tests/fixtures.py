@@ -1,10 +1,10 @@
-"""Small inputs with known results: the reference's three sample files and boundary cases."""
+"""Small inputs with known results: three tiny sample files and boundary cases."""
 
 from __future__ import annotations
 
 import pandas as pd
 
-# The six sample sensor readings, in file order (seq is the 1-based line number).
+# Six made-up sample sensor readings, in file order (seq is the 1-based line number).
 SENSOR_ROWS = [
     (1, "sensor_1", 1547718199, 35.8001832730),
     (2, "sensor_6", 1547718201, 15.40298439340),
@@ -14,9 +14,9 @@ SENSOR_ROWS = [
     (6, "sensor_1", 1547718207, 35.6),
 ]
 
-# The six sample text lines; the first has two spaces.
+# Six made-up sample text lines; the first has two spaces.
 HELLO_LINES = [
-    "hello  flink",
+    "hello  stream",
     "hello world",
     "hello scala",
     "how are you",
@@ -24,7 +24,7 @@ HELLO_LINES = [
     "and you",
 ]
 
-# The seven sample show / click actions.
+# Seven made-up show / click actions.
 ACTION_ROWS = [
     (1, "Bob", 25, "show"),
     (2, "Ali", 23, "show"),

@@ -1,4 +1,4 @@
-"""Sequential reference models: the stateful rules applied row by row in plain Python."""
+"""Sequential models: the stateful rules applied row by row in plain Python."""
 
 from __future__ import annotations
 

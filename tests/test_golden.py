@@ -1,4 +1,4 @@
-"""The jobs on the reference's sample inputs, with results worked out by hand."""
+"""The jobs on tiny sample inputs, with results worked out by hand."""
 
 from __future__ import annotations
 
