@@ -88,9 +88,10 @@ RISING_SCHEMA = "arm_seq BIGINT, id STRING, alert_time BIGINT, message STRING"
 
 def _rising_fold(message_suffix: str, delay: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None  # (id, segment) being folded; segments never span partitions
+        cur = None  # (id, segment) being folded; a segment never spans partitions
         armed = None  # deadline
         armed_seq = None
+        armed_id = None
         out_seq, out_id, out_time = [], [], []
         for pdf in batches:
             ids = pdf["id"].to_numpy(dtype=object)
@@ -98,29 +99,28 @@ def _rising_fold(message_suffix: str, delay: int):
             seqs = pdf["seq"].to_numpy()
             tss = pdf["timestamp"].to_numpy()
             rises = pdf["rise"].to_numpy()
-            nxt = pdf["next_timestamp"].to_numpy(dtype=object)
-            last_in_seg = pdf["last_in_segment"].to_numpy()
+            closing = pdf["closing"].to_numpy()
             for i in range(len(pdf)):
                 group = (ids[i], segs[i])
                 if group != cur:
-                    cur, armed, armed_seq = group, None, None
+                    if armed is not None:
+                        # The sensor's last segment ended with the input.
+                        out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed)
+                    cur, armed, armed_seq, armed_id = group, None, None, ids[i]
                 ts = tss[i]
                 if armed is not None and armed < ts:
                     out_seq.append(armed_seq), out_id.append(ids[i]), out_time.append(armed)
                     armed, armed_seq = None, None
-                if rises[i] and armed is None:
-                    armed, armed_seq = int(ts) + delay, int(seqs[i])
-                if last_in_seg[i] and armed is not None:
-                    # The next row of the sensor is a fall (or there is none):
-                    # the deadline fires if it is due before that row, and the
-                    # fall disarms it otherwise.
-                    n = nxt[i]
-                    if n is None or (isinstance(n, float) and np.isnan(n)) or armed < n:
-                        out_seq.append(armed_seq), out_id.append(ids[i]), out_time.append(armed)
+                if closing[i]:
+                    # The fall that starts the next segment disarms what is left.
                     armed, armed_seq = None, None
+                elif rises[i] and armed is None:
+                    armed, armed_seq = int(ts) + delay, int(seqs[i])
             if len(out_seq) >= 4096:
                 yield _rising_frame(out_seq, out_id, out_time, message_suffix)
                 out_seq, out_id, out_time = [], [], []
+        if armed is not None:
+            out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed)
         yield _rising_frame(out_seq, out_id, out_time, message_suffix)
 
     return fold
@@ -158,8 +158,10 @@ def rising_alerts(
     fires.  Deadlines still armed at the end fire.
 
     A fall always clears the state, so each key's rows split into segments
-    that start at a fall and can be folded independently.  Segments are
-    hash-partitioned by (key, segment), sorted, and folded by a streaming
+    that start at a fall and can be folded independently.  Each fall is also
+    copied to the end of the segment before it, where it closes that segment
+    (a deadline due before the fall fires, the rest is disarmed).  Segments
+    are hash-partitioned by (key, segment), sorted, and folded by a streaming
     pass over each partition, so a hot key is spread over many tasks and no
     group is ever held in memory whole.
     """
@@ -169,24 +171,17 @@ def rising_alerts(
     cancel = (v < p) | (p == F.lit(0.0))
     rise = (v > p) & (p != F.lit(0.0))
     marked = prev.withColumn("_cancel", cancel.cast("int")).withColumn("rise", rise)
-    neg = marked.withColumn("_neg_order", -F.col(order))
-    scanned = running(
-        neg,
-        [key],
-        ["_neg_order"],
-        [
-            Agg("next_timestamp", "last", F.col(time_col)),
-            Agg("_next_cancel", "last", F.col("_cancel")),
-        ],
-        inclusive=False,
-    )
-    scanned = running(
-        scanned, [key], [order], [Agg("segment", "sum", F.col("_cancel"))], inclusive=True
+    seg = running(marked, [key], [order], [Agg("segment", "sum", F.col("_cancel"))], inclusive=True)
+    # Every row once in its own segment; every fall after a key's first row
+    # once more, as the closing row of the previous segment.
+    copies = F.when(
+        (F.col("_cancel") == 1) & (F.col("segment") > 1),
+        F.array(F.lit(False), F.lit(True)),
+    ).otherwise(F.array(F.lit(False)))
+    ready = seg.select(order, key, time_col, "rise", "segment", F.explode(copies).alias("closing")).select(
+        order, key, time_col, "rise", "closing",
+        F.when(F.col("closing"), F.col("segment") - 1).otherwise(F.col("segment")).alias("segment"),
     )
-    # The row before a fall (or the key's last row) closes its segment.
-    ready = scanned.withColumn(
-        "last_in_segment", F.coalesce(F.col("_next_cancel") == 1, F.lit(True))
-    ).select(order, key, time_col, "rise", "segment", "next_timestamp", "last_in_segment")
     fold = _rising_fold(RISING_MESSAGE_SUFFIX, int(delay))
     parts = ready.repartition(key, "segment").sortWithinPartitions(key, "segment", order)
     return parts.mapInPandas(fold, RISING_SCHEMA)
