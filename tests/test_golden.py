@@ -186,3 +186,17 @@ def test_validation_partitions_actions(spark, data_root):
     d = os.path.join(data_root, "odd")
     total = spark.read.parquet(f"{d}/user_actions.parquet").count()
     assert clicks.user_action_validation(spark, d).count() + clicks.user_action_rejects(spark, d).count() == total
+
+
+def test_dedup_keeps_first_row_unchanged(spark, tmp_path):
+    import math
+
+    from tidewater.sources.tables import READINGS_SCHEMA
+
+    rows = [(1, "s", 5, -0.0), (2, "s", 5, 0.0), (3, "s", 5, float("nan")), (4, "s", 5, float("nan")), (5, "s", 6, None), (6, "s", 6, None)]
+    d = str(tmp_path)
+    spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(f"{d}/readings.parquet")
+    got = {r["seq"]: r["temperature"] for r in sensors.readings_dedup(spark, d).collect()}
+    assert sorted(got) == [1, 3, 5]
+    assert math.copysign(1.0, got[1]) < 0
+    assert math.isnan(got[3]) and got[5] is None

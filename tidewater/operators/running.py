@@ -76,13 +76,23 @@ def first_occurrences(df: DataFrame, keys: list[str], order: str = "seq") -> Dat
     """The first-arriving row of each distinct ``keys`` tuple (nulls compare equal).
 
     A plain aggregation with map-side combine: repeats are collapsed before the
-    shuffle, so a hot key costs one row per map task.
+    shuffle, so a hot key costs one row per map task.  Grouping treats -0.0 and
+    0.0 (and every NaN) as one value and outputs it normalised, so floating-point
+    key columns are taken from the first row itself to return it unchanged.
     """
+    types = dict(df.dtypes)
+    float_keys = [k for k in keys if types[k] in ("double", "float")]
     others = [c for c in df.columns if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
-    return df.groupBy(*keys).agg(first).select(
-        F.col(f"_first.{order}").alias(order), *keys, *[F.col(f"_first.{c}").alias(c) for c in others]
-    ).select(*df.columns)
+    o = F.col(order)
+    picked = [F.min_by(F.col(c), o).alias(f"_first_{c}") for c in float_keys + others]
+    out = df.groupBy(*keys).agg(F.min(o).alias(f"_first_{order}"), *picked)
+    cols = []
+    for c in df.columns:
+        if c in keys and c not in float_keys:
+            cols.append(F.col(c))
+        else:
+            cols.append(F.col(f"_first_{c}").alias(c))
+    return out.select(*cols)
 
 
 def running_click_rate(df: DataFrame, key: str = "item_id", order: str = "seq") -> DataFrame:
