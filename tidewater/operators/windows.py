@@ -103,7 +103,10 @@ def sliding_counts(df: DataFrame, key: str, time_col: str, size: int, slide: int
             )
         ),
     )
-    changes = steps.groupBy(key, "_e").agg(F.sum("_d").alias("_d"))
+    # Steps of one key are at most two per distinct pane, a number bounded by
+    # the time span over the pane width, not by the data volume; hashing them
+    # by key lets the step sum and the per-key window share one exchange.
+    changes = steps.repartition(key).groupBy(key, "_e").agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy(key).orderBy("_e")
     levels = changes.select(
         key,
