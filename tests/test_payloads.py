@@ -44,3 +44,13 @@ def test_hash_values_and_documents(spark, data_root, sf):
         assert docs[row["seq"]] == {
             "sensor_id": row["id"], "temperature": jvm_double_text(row["temperature"]), "ts": str(row["timestamp"])
         }
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sensor_id_hash_matches_model(spark, data_root, sf):
+    from tests.models import scaled_hash_model
+    from tidewater.plans import sensors
+
+    d = os.path.join(data_root, sf)
+    rows = sensors.sensor_id_hash(spark, d).select("id", "hash_code").distinct().collect()
+    assert rows and all(r["hash_code"] == scaled_hash_model(r["id"]) for r in rows)
