@@ -38,11 +38,6 @@ def with_previous(
     return out
 
 
-def _jump(diff_col) -> F.Column:
-    # |diff| > threshold, with NaN (Infinity - Infinity) never a jump.
-    return ~F.isnan(diff_col)
-
-
 def jump_alerts(
     df: DataFrame,
     threshold: float = 10.0,
@@ -60,9 +55,9 @@ def jump_alerts(
     kept = kept_values(df.select(order, key, value_col), value_col)
     prev = with_previous(kept, key, order, value_col, "prev_temperature", initial)
     diff = F.abs(F.col(value_col) - F.col("prev_temperature"))
-    return prev.where(
-        F.col("prev_temperature").isNotNull() & _jump(diff) & (diff > F.lit(threshold))
-    ).select(order, key, "prev_temperature", value_col)
+    # Spark orders NaN above every number; Infinity - Infinity is never a jump.
+    jump = ~F.isnan(diff) & (diff > F.lit(threshold))
+    return prev.where(F.col("prev_temperature").isNotNull() & jump).select(order, key, "prev_temperature", value_col)
 
 
 def alert_counts_per_sensor(
