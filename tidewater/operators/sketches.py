@@ -24,10 +24,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TWO_POW_64 = 18446744073709551616.0
-TWO_POW_63 = 9223372036854775808.0
-
-
 def _k_smallest(key: str, k: int, buffer_rows: int = 1 << 20):
     def reduce(frames: list[pd.DataFrame]) -> pd.DataFrame:
         cur = pd.concat(frames, ignore_index=True).drop_duplicates().sort_values([key, "_h"], kind="stable")
