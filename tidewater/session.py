@@ -9,8 +9,6 @@ of holding every key in executor memory.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,7 +57,7 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful processors with timers need the RocksDB state store."""
+    """``transformWithState`` processors keep their state in RocksDB."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
@@ -76,14 +74,3 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
         )
     return root
-
-
-def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For local runs only: set a private checkpoint folder when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
