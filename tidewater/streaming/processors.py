@@ -18,6 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 JUMP_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
 RATE_SCHEMA = "seq BIGINT, item_id INT, rate DOUBLE"
 WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
+FILE_WORD_SCHEMA = "file_name STRING, line_no INT, pos INT, word STRING, cnt BIGINT"
 
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -104,19 +105,23 @@ class ClickRateProcessor(StatefulProcessor):
 
 
 class WordCountProcessor(StatefulProcessor):
-    """Each occurrence of a word with the word's count so far."""
+    """Each occurrence of a word with the word's count so far, in ``order`` within a batch."""
+
+    def __init__(self, order: tuple[str, ...] = ("line_id", "pos")):
+        self.order = list(order)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("count", "cnt BIGINT")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values(["line_id", "pos"])
+        pdf = _concat(rows).sort_values(self.order)
         start = self.count.get()[0] if self.count.exists() else 0
         cnt = start + np.arange(1, len(pdf) + 1, dtype="int64")
         self.count.update((int(cnt[-1]),))
-        yield pd.DataFrame(
-            {"line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(), "word": pdf["word"].to_numpy(), "cnt": cnt}
-        )
+        out = {c: pdf[c].to_numpy() for c in self.order}
+        out["word"] = pdf["word"].to_numpy()
+        out["cnt"] = cnt
+        yield pd.DataFrame(out)
 
     def close(self) -> None:
         pass
