@@ -93,18 +93,12 @@ def distinct_per_key(
 def _misra_gries(key: str, capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for pdf in batches:
-            total += len(pdf)
             counters = counters.add(pdf[key].value_counts(), fill_value=0).astype("int64")
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        out = pd.DataFrame({key: counters.index.astype("int64"), "_c": counters.to_numpy(dtype="int64"), "_total": 0})
-        yield pd.concat(
-            [out, pd.DataFrame({key: pd.array([None], dtype="Int64"), "_c": [0], "_total": [total]})],
-            ignore_index=True,
-        )
+        yield pd.DataFrame({key: counters.index.astype("int64"), "_c": counters.to_numpy(dtype="int64")})
 
     return summarise
 
@@ -114,17 +108,14 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys whose estimated count reaches ``report_share`` of all rows, with estimates.
 
-    ``key`` must be a non-null BIGINT column.
+    ``key`` must be a non-null BIGINT column.  The total row count is one
+    scalar, counted first; the summaries are then merged and filtered against
+    it, so nothing is joined and every task summarises its rows once.
     """
-    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
-        _misra_gries(key, capacity), f"{key} BIGINT, _c BIGINT, _total BIGINT"
-    )
-    merged = summaries.groupBy(key).agg(F.sum("_c").alias("_c"), F.sum("_total").alias("_total"))
-    # The total is the one row with a null key; it reaches every counter through
-    # a broadcast of exactly one row.
-    total = merged.where(F.col(key).isNull()).select(F.lit(1).alias("_one"), F.col("_total").alias("_v"))
-    counters = merged.where(F.col(key).isNotNull()).withColumn("_one", F.lit(1))
-    with_total = counters.join(F.broadcast(total), "_one")
-    return with_total.where(F.col("_c") >= F.col("_v") * F.lit(report_share)).select(
+    keys = df.select(F.col(key).cast("bigint").alias(key))
+    total = keys.count()
+    summaries = keys.mapInPandas(_misra_gries(key, capacity), f"{key} BIGINT, _c BIGINT")
+    merged = summaries.groupBy(key).agg(F.sum("_c").alias("_c"))
+    return merged.where(F.col("_c") >= F.lit(total * report_share)).select(
         key, F.col("_c").cast("double").alias(out_col)
     )
