@@ -55,7 +55,6 @@ def distinct_per_key(
     k: int = 1024,
     out_col: str = "distinct_est",
     rsd: float = 0.01,
-    broadcast_limit: int = 100_000,
 ) -> DataFrame:
     """Number of distinct ``value_col`` per ``key``: exact below ``k``, estimated above.
 
@@ -65,29 +64,24 @@ def distinct_per_key(
        union was never truncated by any task (a truncating task alone holds
        ``k``), so that count is exact.
     3. Keys at or above ``k`` get a HyperLogLog estimate (relative standard
-       error ``rsd``) computed over their own rows only; their set is broadcast
-       when it holds at most ``broadcast_limit`` keys and shuffled otherwise.
+       error ``rsd``) computed over their own rows only.  Adaptive execution
+       sizes that set at run time and broadcasts it only when it is small.
     """
     hashed = df.select(F.col(key).cast("bigint").alias(key), F.xxhash64(F.col(value_col)).alias("_h"))
     partial = hashed.mapInPandas(_k_smallest(key, k), f"{key} BIGINT, _h BIGINT")
     exact = partial.groupBy(key).agg(F.count_distinct("_h").alias("_m"))
     if df.sparkSession.sparkContext.getCheckpointDir():
-        # One row per key, written once to the shared checkpoint folder so the
-        # size check and the result do not summarise the input twice.
+        # One row per key, written once to the shared checkpoint folder, so
+        # both uses below read it instead of summarising the input twice.
         exact = exact.checkpoint(eager=True)
     big = exact.where(F.col("_m") >= k).select(key)
-    n_big = big.count()
-    if not n_big:
-        return exact.select(key, F.col("_m").cast("double").alias(out_col))
-    side = F.broadcast(big) if n_big <= broadcast_limit else big
     est = (
-        df.join(side, key, "left_semi")
+        df.join(big, key, "left_semi")
         .groupBy(key)
         .agg(F.approx_count_distinct(value_col, rsd).cast("double").alias("_est"))
     )
-    joined = exact.join(est, key, "left")
     value = F.when(F.col("_m") < k, F.col("_m").cast("double")).otherwise(F.col("_est"))
-    return joined.select(key, value.alias(out_col))
+    return exact.join(est, key, "left").select(key, value.alias(out_col))
 
 
 def _misra_gries(key: str, capacity: int):
