@@ -353,12 +353,21 @@ FROM readings WHERE temperature IS NOT NULL GROUP BY id
 def sensor_id_hash(spark: SparkSession, data_dir: str, factor: float = 1.23, view: str = "sensor_readings") -> DataFrame:
     """Each reading with the scaled string hash of its id, through the registered SQL function.
 
-    ``sensor_id_hash_expr`` computes the same rows with the expression form.
+    The hash depends on the id alone and ids repeat heavily, so the function
+    runs once per distinct id and the result joins back to the readings (a
+    small per-id table, which adaptive execution broadcasts).
+    ``sensor_id_hash_expr`` computes the same rows per row with the
+    expression form.
     """
     _readings(spark, data_dir).createOrReplaceTempView(view)
     fn = register_scaled_hash(spark, "scaled_hash")
     return spark.sql(
-        f"SELECT seq, id, timestamp_seconds(timestamp) AS ts, {fn}(id, :factor) AS hash_code FROM {view}",
+        f"""
+        WITH ids AS (SELECT DISTINCT id FROM {view}),
+             hashed AS (SELECT id AS hashed_id, {fn}(id, :factor) AS hash_code FROM ids)
+        SELECT r.seq, r.id, timestamp_seconds(r.timestamp) AS ts, h.hash_code
+        FROM {view} r JOIN hashed h ON r.id <=> h.hashed_id
+        """,
         args={"factor": float(factor)},
     )
 
