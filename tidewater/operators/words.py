@@ -35,7 +35,14 @@ def word_count(df: DataFrame, tokenizer=single_space_tokens, line_col: str = "li
 
 
 def running_word_count(df: DataFrame, tokenizer=whitespace_tokens, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
-    """Each token occurrence with its word's count so far, in (line, position) order."""
+    """Each token occurrence with its word's count so far, in (line, position) order.
+
+    The running scan cuts blocks on ``line_id``, so a (word, block) group holds
+    one word's occurrences within one block of lines.  Denser orderings (a
+    packed or prefix-summed token offset) were measured slower: sparse offsets
+    multiply the per-block summaries, and a global prefix over lines costs an
+    extra scan and join.
+    """
     toks = line_tokens(df, tokenizer, line_col, id_col).withColumnRenamed("token", "word")
     out = running(toks, ["word"], [id_col, "pos"], [Agg("cnt", "count", F.lit(1))])
     return out.select(id_col, "pos", "word", F.col("cnt").cast("bigint").alias("cnt"))
