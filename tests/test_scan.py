@@ -71,3 +71,28 @@ def test_global_running_max_spans_blocks(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "seq long, t long")
     out = running(df, [], ["seq"], [Agg("m", "max", F.col("t"))], inclusive=False, block_size=2).orderBy("seq").collect()
     assert [r["m"] for r in out] == [None, 5, 5, 9, 9, 12, 12, 12, 15]
+
+
+def test_hot_key_matches_plain_window(spark):
+    from pyspark.sql import Window
+
+    # A third of the rows on one key, the rest spread over many keys.
+    df = spark.range(0, 30000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("k"),
+        (F.sin(F.col("id")) * 20).alias("v"),
+    )
+    got = running(
+        df, ["k"], ["seq"], [Agg("prev", "last", F.col("v")), Agg("s", "sum", F.col("v"))], inclusive=False, block_size=512
+    )
+    w = Window.partitionBy("k").orderBy("seq")
+    plain = df.select(
+        "seq",
+        F.lag("v").over(w).alias("prev"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("s"),
+    )
+    a = {r["seq"]: (r["prev"], r["s"]) for r in got.select("seq", "prev", "s").collect()}
+    b = {r["seq"]: (r["prev"], r["s"]) for r in plain.collect()}
+    assert a.keys() == b.keys()
+    for seq, (p, s) in b.items():
+        assert _same(a[seq][0], p) and (s is None and a[seq][1] is None or math.isclose(a[seq][1], s, rel_tol=1e-9, abs_tol=1e-6))
