@@ -199,3 +199,16 @@ def test_dedup_keeps_first_row_unchanged(spark, tmp_path):
     assert sorted(got) == [1, 3, 5]
     assert math.copysign(1.0, got[1]) < 0
     assert math.isnan(got[3]) and got[5] is None
+
+
+def test_mean_udaf_non_finite(spark, tmp_path):
+    import math
+
+    from tidewater.sources.tables import READINGS_SCHEMA
+
+    inf = float("inf")
+    rows = [(1, "a", 1, inf), (2, "a", 2, -inf), (3, "b", 1, 1.0), (4, "b", 2, float("nan")), (5, "c", 1, 2.0), (6, "c", 2, None), (7, "d", 1, inf)]
+    d = str(tmp_path)
+    spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(f"{d}/readings.parquet")
+    got = {r["id"]: r["avg_temp"] for r in sensors.average_temperature_per_sensor(spark, d).collect()}
+    assert math.isnan(got["a"]) and math.isnan(got["b"]) and got["c"] == 2.0 and got["d"] == inf

@@ -72,43 +72,29 @@ def count_udaf():
     return count_of
 
 
-def nan_count_udaf():
-    @F.pandas_udf("long")
-    def nan_count_of(v: pd.Series) -> int:
-        return int(v.isna().sum())
-
-    return nan_count_of
-
-
-def register_mean(
-    spark: SparkSession, name: str = "mean_of", count_name: str = "count_of", nan_name: str = "nan_count_of"
-) -> tuple[str, str, str]:
-    """Register the pandas mean, count and NaN-count aggregates for SQL use.
-
-    A NaN result cannot leave a pandas function as a double (the Arrow
-    conversion turns it into null), so the NaN count travels beside the mean.
-    """
+def register_mean(spark: SparkSession, name: str = "mean_of", count_name: str = "count_of") -> tuple[str, str]:
+    """Register the pandas mean and count aggregates for SQL use."""
     spark.udf.register(name, mean_udaf())
     spark.udf.register(count_name, count_udaf())
-    spark.udf.register(nan_name, nan_count_udaf())
-    return name, count_name, nan_name
+    return name, count_name
 
 
 def mean_by_key_sql(
-    view: str, key: str, value: str, order: str, fn: str = "mean_of", count_fn: str = "count_of",
-    nan_fn: str = "nan_count_of", block: int = 1 << 20,
+    view: str, key: str, value: str, order: str, fn: str = "mean_of", count_fn: str = "count_of", block: int = 1 << 20,
 ) -> str:
     """SQL applying aggregate ``fn`` per (key, arrival block), merged by ``count_fn``.
 
     A single block is returned as is; several are merged as a count-weighted
-    mean.  Null values are ignored; any NaN makes the mean NaN.
+    mean.  Null values are ignored.  A NaN mean (from a NaN value, or from
+    both infinities) cannot leave a pandas function as a double: the Arrow
+    conversion turns it into null.  Every block holds at least one value, so
+    a null partial mean stands for NaN, and makes the key's mean NaN.
     """
     return f"""
-SELECT {key}, CASE WHEN sum(part_nan) > 0 THEN CAST('NaN' AS DOUBLE)
+SELECT {key}, CASE WHEN count(part_mean) < count(*) THEN CAST('NaN' AS DOUBLE)
                    WHEN count(*) = 1 THEN first(part_mean)
                    ELSE sum(part_mean * part_n) / sum(part_n) END AS avg_temp
-FROM (SELECT {key}, {fn}({value}) AS part_mean,
-             CAST({count_fn}({value}) AS DOUBLE) AS part_n, {nan_fn}({value}) AS part_nan
+FROM (SELECT {key}, {fn}({value}) AS part_mean, CAST({count_fn}({value}) AS DOUBLE) AS part_n
       FROM {view} WHERE {value} IS NOT NULL
       GROUP BY {key}, {order} DIV {block})
 GROUP BY {key}

@@ -269,8 +269,8 @@ FROM n
 def average_temperature_per_sensor(spark: SparkSession, data_dir: str, view: str = "sensor_readings") -> DataFrame:
     """Mean non-null temperature per sensor by a user-defined aggregate registered for SQL."""
     _readings(spark, data_dir).createOrReplaceTempView(view)
-    fn, count_fn, nan_fn = udfs.register_mean(spark)
-    return spark.sql(udfs.mean_by_key_sql(view, "id", "temperature", "seq", fn, count_fn, nan_fn))
+    fn, count_fn = udfs.register_mean(spark)
+    return spark.sql(udfs.mean_by_key_sql(view, "id", "temperature", "seq", fn, count_fn))
 
 
 AVERAGE_TEMPERATURE_PER_SENSOR_SQL = """
