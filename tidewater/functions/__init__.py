@@ -2,15 +2,22 @@
 
 from tidewater.functions.hashing import register_scaled_hash, scaled_string_hash
 from tidewater.functions.numbers import double_text
-from tidewater.functions.parsing import parse_reading_message, parse_untrimmed_message
+from tidewater.functions.parsing import (
+    parse_delimited,
+    parse_reading_message,
+    parse_untrimmed_message,
+    parsed_rows,
+)
 from tidewater.functions.strings import java_split, java_trim, single_space_tokens, whitespace_tokens
 
 __all__ = [
     "double_text",
     "java_split",
     "java_trim",
+    "parse_delimited",
     "parse_reading_message",
     "parse_untrimmed_message",
+    "parsed_rows",
     "register_scaled_hash",
     "scaled_string_hash",
     "single_space_tokens",
