@@ -18,14 +18,6 @@ import pyarrow.compute as pc
 TABLES = ("readings", "sensor_feed", "temperatures", "user_actions", "user_behavior", "text_lines")
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
 def _plain(table: pa.Table) -> pa.Table:
     cols = []
     for name, col in zip(table.column_names, table.columns):
