@@ -28,7 +28,7 @@ END_ID = 1
 # Stands between words encoded together; as a word of its own it is one token.
 MARK = "\x01"
 # Different words repeat more in larger slices, so fewer are encoded.
-TOKEN_SLICE_BYTES = 24 << 20
+TOKEN_SLICE_BYTES = 12 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.exact_dedup import exact_groups
 from tidewater.llm.mixing import mix_sources
+from tidewater.llm.ngram_join import similar_documents
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.sharding import document_shards
 
@@ -45,3 +46,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack_documents(documents(spark, data_dir), tokenizer_file(), window=2048)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 90 % of their three-word shingles."""
+    return similar_documents(documents(spark, data_dir), words=3, percent=90)
