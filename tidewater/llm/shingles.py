@@ -56,8 +56,8 @@ def shingle_sets(texts: pa.Array, size: int) -> ShingleTable:
     A text with fewer words has its whole word sequence as its one shingle; one
     without words has none.
     """
-    table = split_words(pc.ascii_lower(texts.cast(pa.large_string())))
-    hashes = word_hashes(table.vocabulary)[table.codes]
+    table = split_words(texts)
+    hashes = word_hashes(pc.ascii_lower(table.vocabulary))[table.codes]
     windows, owners, counts = window_hashes(hashes, size), table.owners, table.counts
     keep = owners[: len(windows)] == owners[len(owners) - len(windows) :]
     values, owner = windows[keep], owners[: len(windows)][keep]
