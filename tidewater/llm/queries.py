@@ -10,7 +10,11 @@ from tidewater.llm.exact_dedup import exact_groups
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.ngram_join import similar_documents
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.quality import judge_documents
 from tidewater.llm.sharding import document_shards
+from tidewater.llm.storage import new_folder, stored
+from tidewater.llm.url_rules import judge_urls
+from tidewater.llm.warc import assemble_captures, capture_digests, read_archive, write_archive
 
 DOCUMENTS_SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 PAGES_SCHEMA = "page_id BIGINT, url STRING, html STRING"
@@ -51,3 +55,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 90 % of their three-word shingles."""
     return similar_documents(documents(spark, data_dir), words=3, percent=90)
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures and line-first quality verdict of every document."""
+    return judge_documents(documents(spark, data_dir))
+
+
+# Rules for crawled pages: decision, host, beginning of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules and by its aliases."""
+    return judge_urls(pages(spark, data_dir), URL_RULES)
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into web archives, read these back and sum up each capture."""
+    path = new_folder(spark, "archive")
+    write_archive(pages(spark, data_dir), path, date="2026-02-02T00:00:00Z")
+    captures = assemble_captures(read_archive(spark, path))
+    return capture_digests(stored(captures.select("record_id", "response", "metadata"), "captures"))
