@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.exact_dedup import exact_groups
+from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.ngram_join import similar_documents
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.pseudo_likelihood import score_documents
 from tidewater.llm.quality import judge_documents
 from tidewater.llm.sharding import document_shards
 from tidewater.llm.storage import new_folder, stored
@@ -81,5 +83,16 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages into web archives, read these back and sum up each capture."""
     path = new_folder(spark, "archive")
     write_archive(pages(spark, data_dir), path, date="2026-02-02T00:00:00Z")
-    captures = assemble_captures(read_archive(spark, path))
+    # The reader has measured each whole payload; the summary needs no more of it.
+    captures = assemble_captures(read_archive(spark, path).drop("payload"))
     return capture_digests(stored(captures.select("record_id", "response", "metadata"), "captures"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all of them."""
+    return score_documents(documents(spark, data_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License texts and notices in all documents, with matched share and place."""
+    return scan_licenses(documents(spark, data_dir))
