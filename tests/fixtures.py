@@ -1,38 +1,33 @@
-"""Small inputs with known results: three tiny sample files and boundary cases."""
+"""Small inputs with known results."""
 
 from __future__ import annotations
 
 import pandas as pd
 
-# Six made-up sample sensor readings, in file order (seq is the 1-based line number).
+# Readings made up for the tests; seq is the arrival order.
 SENSOR_ROWS = [
-    (1, "sensor_1", 1547718199, 35.8001832730),
-    (2, "sensor_6", 1547718201, 15.40298439340),
-    (3, "sensor_7", 1547718202, 6.72094520117),
-    (4, "sensor_10", 1547718205, 38.10106760489),
-    (5, "sensor_1", 1547718206, 35.1),
-    (6, "sensor_1", 1547718207, 35.6),
+    (1, "boiler_2", 1700000003, 41.25),
+    (2, "sensor_1", 1700000004, 12.5),
+    (3, "sensor_15", 1700000006, 33.0),
+    (4, "boiler_2", 1700000011, 40.0),
+    (5, "sensor_1", 1700000012, 19.75),
+    (6, "boiler_2", 1700000013, 44.5),
+    (7, "attic_3", 1700000014, 29.5),
 ]
 
-# Six made-up sample text lines; the first has two spaces.
-HELLO_LINES = [
-    "hello  stream",
-    "hello world",
-    "hello scala",
-    "how are you",
-    "fine thank you",
-    "and you",
-]
+# Text made up for the tests; the first line has two spaces.
+TEXT_ROWS = ["the  tide turns", "the boat waits", "salt on the rope", "rope on salt", "gulls call"]
 
-# Seven made-up show / click actions.
+# Shows and clicks made up for the tests.
 ACTION_ROWS = [
-    (1, "Bob", 25, "show"),
-    (2, "Ali", 23, "show"),
-    (3, "Amy", 23, "show"),
-    (4, "Ali", 23, "show"),
-    (5, "Bob", 25, "click"),
-    (6, "Bob", 23, "show"),
-    (7, "Ali", 23, "click"),
+    (1, "u7", 501, "show"),
+    (2, "u7", 501, "click"),
+    (3, "u9", 501, "show"),
+    (4, "u9", 640, "show"),
+    (5, "u9", 501, "show"),
+    (6, "u3", 640, "show"),
+    (7, "u3", 640, "click"),
+    (8, "u9", 501, "click"),
 ]
 
 # One sensor crossing every alert boundary.
@@ -62,11 +57,11 @@ def readings(rows=SENSOR_ROWS) -> pd.DataFrame:
     )
 
 
-def text_lines(lines=HELLO_LINES) -> pd.DataFrame:
+def text_lines(lines=TEXT_ROWS) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "line_id": pd.Series(range(len(lines)), dtype="int64"),
-            "file_name": "hello.txt",
+            "file_name": "lines.txt",
             "line_no": pd.Series(range(1, len(lines) + 1), dtype="int32"),
             "line": lines,
         }

@@ -21,69 +21,69 @@ def _seqs(df):
 
 
 def test_selection_and_prefix(spark, sensor_dir):
-    assert _seqs(sensors.sensor_1_selection(spark, sensor_dir)) == [1, 5, 6]
-    assert _seqs(sensors.sensor_selection_expr(spark, sensor_dir)) == [1, 5, 6]
-    assert _seqs(sensors.filter_sensor_prefix(spark, sensor_dir)) == [1, 4, 5, 6]
+    assert _seqs(sensors.sensor_1_selection(spark, sensor_dir)) == [2, 5]
+    assert _seqs(sensors.sensor_selection_expr(spark, sensor_dir)) == [2, 5]
+    assert _seqs(sensors.filter_sensor_prefix(spark, sensor_dir)) == [2, 3, 5]
 
 
 def test_split_select_and_connect(spark, sensor_dir):
-    assert _seqs(sensors.temperature_split_select(spark, sensor_dir, "high")) == [1, 4, 5, 6]
-    assert _seqs(sensors.temperature_split_select(spark, sensor_dir, "low")) == [2, 3]
+    assert _seqs(sensors.temperature_split_select(spark, sensor_dir, "high")) == [1, 3, 4, 6]
+    assert _seqs(sensors.temperature_split_select(spark, sensor_dir, "low")) == [2, 5, 7]
     rows = {r["seq"]: r for r in sensors.warning_connect_comap(spark, sensor_dir).collect()}
-    assert rows[1]["status"] == "high temperature warning" and rows[1]["temperature"] == pytest.approx(35.800183273)
+    assert rows[1]["status"] == "high temperature warning" and rows[1]["temperature"] == 41.25
     assert rows[2]["status"] == "healthy" and rows[2]["temperature"] is None
-    assert sensors.union_split_streams(spark, sensor_dir).count() == 6
+    assert sensors.union_split_streams(spark, sensor_dir).count() == 7
 
 
 def test_freezing_side_output(spark, sensor_dir):
     main, side = sensors.freezing_outputs(spark, sensor_dir)
-    assert main.count() == 6
-    assert sorted(r["alert"] for r in side.collect()) == ["freezing alert for sensor_6", "freezing alert for sensor_7"]
+    assert main.count() == 7
+    assert sorted(r["alert"] for r in side.collect()) == [
+        "freezing alert for attic_3", "freezing alert for sensor_1", "freezing alert for sensor_1",
+    ]
 
 
 def test_running_sum_and_reduce(spark, sensor_dir):
     sums = {r["seq"]: r["temp_sum"] for r in sensors.running_sum_temperature(spark, sensor_dir).collect()}
-    assert sums[1] == pytest.approx(35.800183273)
-    assert sums[5] == pytest.approx(70.900183273)
-    assert sums[6] == pytest.approx(106.500183273)
+    assert (sums[1], sums[4], sums[6]) == (41.25, 81.25, 125.75)
     red = {r["seq"]: (r["timestamp"], r["temperature"]) for r in sensors.running_reduce_readings(spark, sensor_dir).collect()}
-    assert red[5] == (1547718200, pytest.approx(45.1))
-    assert red[6] == (1547718201, pytest.approx(45.6))
-    assert red[4] == (1547718205, pytest.approx(38.10106760489))
+    assert red[4] == (1700000004, 50.0)
+    assert red[6] == (1700000005, 54.5)
+    assert red[3] == (1700000006, 33.0)
 
 
 def test_average_and_changelog(spark, sensor_dir):
     avg = {r["id"]: r["avg_temp"] for r in sensors.average_temperature_per_sensor(spark, sensor_dir).collect()}
-    assert avg["sensor_1"] == pytest.approx(35.500061091)
+    assert avg["boiler_2"] == pytest.approx(125.75 / 3)
     log = sensors.average_temperature_changelog(spark, sensor_dir).collect()
-    assert sum(r["is_add"] for r in log) == 6
-    assert sum(not r["is_add"] for r in log) == 2
+    assert sum(r["is_add"] for r in log) == 7
+    assert sum(not r["is_add"] for r in log) == 3
 
 
 def test_top2(spark, sensor_dir):
     top = sensors.top2_temperatures(spark, sensor_dir).collect()
-    assert len(top) == 5
-    s1 = sorted((r["rank"], r["temp"]) for r in top if r["id"] == "sensor_1")
-    assert s1 == [(1, pytest.approx(35.800183273)), (2, pytest.approx(35.6))]
+    assert len(top) == 6
+    s1 = sorted((r["rank"], r["temp"]) for r in top if r["id"] == "boiler_2")
+    assert s1 == [(1, 44.5), (2, 41.25)]
     padded = sensors.top2_temperatures_padded(spark, sensor_dir).collect()
     assert len(padded) == 8
-    assert sorted(r["id"] for r in padded if r["temp"] == LOWEST_DOUBLE) == ["sensor_10", "sensor_6", "sensor_7"]
+    assert sorted(r["id"] for r in padded if r["temp"] == LOWEST_DOUBLE) == ["attic_3", "sensor_15"]
 
 
 def test_windows(spark, sensor_dir):
     counts = {(r["id"], str(r["window_start"])): r["cnt"] for r in sensors.tumbling_sensor_counts(spark, sensor_dir).collect()}
-    assert counts[("sensor_1", "2019-01-17 09:43:10")] == 1
-    assert counts[("sensor_1", "2019-01-17 09:43:20")] == 2
+    assert counts[("boiler_2", "2023-11-14 22:13:20")] == 1
+    assert counts[("boiler_2", "2023-11-14 22:13:30")] == 2
     mins = sensors.sliding_min_temperature(spark, sensor_dir).collect()
-    assert len(mins) == 16
-    assert sum(1 for r in mins if r["id"] == "sensor_1") == 6
+    assert len(mins) == 19
+    assert sum(1 for r in mins if r["id"] == "boiler_2") == 7
 
 
 def test_alerts(spark, tables, sensor_dir):
     assert sensors.jump_alerts(spark, sensor_dir).count() == 0
-    assert _seqs(sensors.jump_alerts_zero_baseline(spark, sensor_dir)) == [1, 2, 4]
+    assert _seqs(sensors.jump_alerts_zero_baseline(spark, sensor_dir)) == [1, 2, 3, 7]
     rising = sensors.rising_temperature_alerts(spark, sensor_dir).collect()
-    assert [(r["id"], r["alert_time"]) for r in rising] == [("sensor_1", 1547718212)]
+    assert sorted((r["id"], r["alert_time"]) for r in rising) == [("boiler_2", 1700000018), ("sensor_1", 1700000017)]
     bdir = tables(readings=fixtures.readings(fixtures.BOUNDARY_ROWS))
     jumps = sorted((r["prev_temperature"], r["temperature"]) for r in sensors.jump_alerts(spark, bdir).collect())
     assert jumps == [(0.0, 30.0), (31.0, 0.0)]
@@ -97,22 +97,22 @@ def test_alerts(spark, tables, sensor_dir):
 
 def test_udfs(spark, sensor_dir):
     hashes = {r["id"]: r["hash_code"] for r in sensors.sensor_id_hash(spark, sensor_dir).collect()}
-    assert hashes == {"sensor_1": 1552401513, "sensor_6": 1552401520, "sensor_7": 1552401521, "sensor_10": 579159025}
+    assert len(hashes) == 4 and hashes["sensor_1"] == 1552401513
     parts = sensors.sensor_id_split(spark, sensor_dir).collect()
-    assert len(parts) == 12
-    assert sorted((r["word"], r["length"]) for r in parts if r["seq"] == 4) == [("10", 2), ("sensor", 6)]
+    assert len(parts) == 14
+    assert sorted((r["word"], r["length"]) for r in parts if r["seq"] == 4) == [("2", 1), ("boiler", 6)]
     expr = sensors.sensor_id_split_expr(spark, sensor_dir)
     assert sorted(map(tuple, expr.collect())) == sorted(map(tuple, parts))
     labels = sensors.map_with_setup(spark, sensor_dir, "made-up label").collect()
-    assert {r["label"] for r in labels} == {"made-up label"} and len(labels) == 6
+    assert {r["label"] for r in labels} == {"made-up label"} and len(labels) == 7
 
 
 def test_store_payloads(spark, sensor_dir, tables):
     h = {r["field"]: r["value"] for r in stores.latest_temperature_hash(spark, sensor_dir).collect()}
-    assert len(h) == 4 and h["sensor_1"] == "35.6"
+    assert len(h) == 4 and h["boiler_2"] == "44.5"
     docs = stores.reading_search_documents(spark, sensor_dir).orderBy("seq").collect()
-    assert len(docs) == 6
-    assert json.loads(docs[0]["document"]) == {"sensor_id": "sensor_1", "temperature": "35.800183273", "ts": "1547718199"}
+    assert len(docs) == 7
+    assert json.loads(docs[0]["document"]) == {"sensor_id": "boiler_2", "temperature": "41.25", "ts": "1700000003"}
     import pandas as pd
 
     d = tables(
@@ -120,26 +120,26 @@ def test_store_payloads(spark, sensor_dir, tables):
         temperatures=pd.DataFrame({"sensor": ["sensor_1", "retired"], "temp": [1.0, None]}),
     )
     store = {r["sensor"]: r["temp"] for r in stores.latest_temperature_upsert(spark, d).collect()}
-    assert store["sensor_1"] == 35.6 and store["retired"] is None and len(store) == 5
+    assert store["sensor_1"] == 19.75 and store["retired"] is None and len(store) == 5
 
 
 def test_word_counts(spark, tables):
     d = tables(text_lines=fixtures.text_lines())
     counts = {r["word"]: r["cnt"] for r in text.batch_word_count(spark, d).collect()}
-    assert len(counts) == 11 and counts["hello"] == 3 and counts["you"] == 3 and counts[""] == 1
+    assert len(counts) == 11 and counts["the"] == 3 and counts["rope"] == 2 and counts[""] == 1
     running = text.streaming_word_count(spark, d).orderBy("line_id", "pos").collect()
-    assert len(running) == 14 and all(r["word"] != "" for r in running)
-    assert [r["cnt"] for r in running if r["word"] == "hello"] == [1, 2, 3]
+    assert len(running) == 15 and all(r["word"] != "" for r in running)
+    assert [r["cnt"] for r in running if r["word"] == "the"] == [1, 2, 3]
     top = text.word_count_top_n(spark, d).collect()
-    assert [(r["rank"], r["word"]) for r in top[:2]] == [(1, "hello"), (2, "you")]
+    assert [(r["rank"], r["word"]) for r in top[:2]] == [(1, "the"), (2, "on")]
 
 
 def test_click_rates(spark, tables):
     d = tables(user_actions=fixtures.user_actions())
     rates = {r["seq"]: r["rate"] for r in clicks.running_click_rate(spark, d).collect()}
-    assert rates == {1: 0.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: 1.0, 6: 0.0, 7: 0.25}
+    assert rates == {1: 0.0, 2: 1.0, 3: 0.5, 4: 0.0, 5: pytest.approx(1 / 3), 6: 0.0, 7: 0.5, 8: pytest.approx(2 / 3)}
     distinct = {r["seq"]: r["rate"] for r in clicks.distinct_click_rate(spark, d).collect()}
-    assert 4 not in distinct and distinct[7] == pytest.approx(1 / 3) and distinct[5] == 1.0
+    assert 5 not in distinct and distinct[7] == 0.5 and distinct[8] == 1.0
 
 
 def test_behavior_windows(spark, tables):

@@ -88,20 +88,20 @@ def test_document_writer(spark, tables, tmp_path):
     path = str(tmp_path / "index.db")
     write_documents(reading_documents(spark.read.parquet(f"{d}/readings.parquet")), lambda: FileIndexClient(path), chunk=2)
     rows = sqlite3.connect(path).execute("SELECT meta, doc FROM docs").fetchall()
-    assert len(rows) == 6
+    assert len(rows) == 7
     metas = [json.loads(m)["index"] for m, _ in rows]
     assert all(m == {"_index": "sensor", "_type": "readingdata"} for m in metas)
     docs = sorted(json.loads(doc)["ts"] for _, doc in rows)
-    assert docs[0] == "1547718199"
+    assert docs[0] == "1700000003"
 
 
 def test_main_and_side_outputs(spark, tables, tmp_path):
     d = tables(readings=fixtures.readings())
     df = spark.read.parquet(f"{d}/readings.parquet")
     write_main_and_side(df, freezing_alerts, str(tmp_path / "main"), str(tmp_path / "side"))
-    assert spark.read.parquet(str(tmp_path / "main")).count() == 6
-    assert spark.read.parquet(str(tmp_path / "side")).count() == 2
-    assert sensors.freezing_side_output(spark, d).count() == 2
+    assert spark.read.parquet(str(tmp_path / "main")).count() == 7
+    assert spark.read.parquet(str(tmp_path / "side")).count() == 3
+    assert sensors.freezing_side_output(spark, d).count() == 3
 
 
 def test_streaming_upserts_survive_restart(spark, data_root, tmp_path):
