@@ -29,11 +29,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.strings import java_split, java_trim
 
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-DECIMAL_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_TEXT = "^[+-]?NaN$"
-INFINITY_TEXT = "^[+]?Infinity$"
-NEG_INFINITY_TEXT = "^-Infinity$"
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
+DECIMAL_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 PARSED_FIELDS = ("id", "timestamp", "temperature", "valid")
 
@@ -49,12 +46,12 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Decimal number, NaN or Infinity, else null."""
+    """Decimal number, or exactly NaN, Infinity or -Infinity, else null."""
     return (
         F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-        .when(text.rlike(NAN_TEXT), F.lit(float("nan")))
-        .when(text.rlike(INFINITY_TEXT), F.lit(float("inf")))
-        .when(text.rlike(NEG_INFINITY_TEXT), F.lit(float("-inf")))
+        .when(text == "NaN", F.lit(float("nan")))
+        .when(text == "Infinity", F.lit(float("inf")))
+        .when(text == "-Infinity", F.lit(float("-inf")))
     )
 
 

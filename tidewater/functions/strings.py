@@ -1,4 +1,4 @@
-"""String splitting and trimming with JVM ``String`` semantics.
+r"""String splitting and trimming with JVM ``String`` semantics.
 
 Line-oriented logs are tokenised the way a JVM ``String.split(regex)`` does:
 
@@ -9,7 +9,8 @@ Line-oriented logs are tokenised the way a JVM ``String.split(regex)`` does:
   gives no token at all.
 
 Spark's ``split`` keeps trailing empty tokens, so the separators at the end
-are stripped first.  Everything stays a native expression.
+are stripped first (``\z``: ``$`` would also match before a final line
+break).  Everything stays a native expression.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ def _col(c) -> Column:
 
 def java_trim(c) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(_col(c), f"^{TRIM_CLASS}+|{TRIM_CLASS}+$", "")
+    return F.regexp_replace(_col(c), f"^{TRIM_CLASS}+|{TRIM_CLASS}+\\z", "")
 
 
 def java_split(c, separator_regex: str) -> Column:
     """Split ``c`` on ``separator_regex`` with JVM ``String.split`` rules."""
     s = _col(c)
-    stripped = F.regexp_replace(s, f"(?:{separator_regex})+$", "")
+    stripped = F.regexp_replace(s, f"(?:{separator_regex})+\\z", "")
     return (
         F.when(s.isNull(), F.lit(None))
         .when(s == "", F.array(F.lit("")))

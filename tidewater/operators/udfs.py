@@ -23,7 +23,7 @@ from tidewater.functions.strings import java_split
 
 
 def _split_sql(arg: str, sep: str) -> str:
-    stripped = f"regexp_replace({arg}, '(?:{sep})+$', '')"
+    stripped = f"regexp_replace({arg}, '(?:{sep})+\\\\z', '')"
     return (
         f"CASE WHEN {arg} IS NULL THEN NULL WHEN {arg} = '' THEN array('') "
         f"WHEN {stripped} = '' THEN CAST(array() AS ARRAY<STRING>) "

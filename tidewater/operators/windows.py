@@ -45,8 +45,13 @@ def with_sliding_windows(df: DataFrame, time_col: str, size: int, slide: int, st
     return df.withColumn(start_col, F.explode(sliding_starts(time_col, size, slide)))
 
 
+# Epoch seconds that a timestamp, kept in microseconds, can hold.
+LAST_SECOND = (2**63 - 1) // 10**6
+
+
 def to_ts(c: Column) -> Column:
-    return F.timestamp_seconds(c)
+    """Timestamp of epoch seconds; null beyond the range of timestamps."""
+    return F.when(c.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(c))
 
 
 def tumbling_count(

@@ -19,8 +19,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: str, view: str | None
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of plain text files as ``(file_name, line)``; line breaks removed."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    """Lines of plain text files as ``(file_name, line)``; line feeds removed."""
+    return spark.read.text(path, lineSep="\n").select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def random_walk_readings(
