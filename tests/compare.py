@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TABLES = ("readings", "sensor_feed", "temperatures", "user_actions", "user_behavior", "text_lines")
+TABLES = ("readings", "skewed_readings", "sensor_feed", "temperatures", "user_actions", "user_behavior", "text_lines")
 
 
 def _plain(table: pa.Table) -> pa.Table:

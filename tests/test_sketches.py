@@ -41,7 +41,7 @@ def test_heavy_hitters_under_pressure(spark):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
-def test_distinct_users_exact_below_k(spark, data_root, sf):
+def test_distinct_users_close_to_exact(spark, data_root, sf):
     d = os.path.join(data_root, sf)
     pv = pd.read_parquet(os.path.join(d, "user_behavior.parquet"))
     exact = pv[pv["behavior"] == "pv"].groupby("item_id")["user_id"].nunique()
@@ -51,11 +51,11 @@ def test_distinct_users_exact_below_k(spark, data_root, sf):
         assert got[item] == float(n) if n < 100 else abs(got[item] - n) <= 0.05 * n
 
 
-def test_distinct_estimate_above_k(spark):
-    df = spark.range(0, 200000).select((F.col("id") % 3).alias("k"), F.col("id").alias("u"))
-    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", k=256, out_col="est").collect()}
+def test_distinct_estimate_of_many_values(spark):
+    df = spark.range(0, 600000).select((F.col("id") % 3).alias("k"), F.col("id").alias("u"))
+    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", out_col="est").collect()}
     for k in range(3):
-        assert abs(got[k] - 200000 / 3) <= 0.05 * 200000 / 3
+        assert abs(got[k] - 200000) <= 0.05 * 200000
 
 
 def test_distinct_mixed_small_and_large_keys(spark):
@@ -63,6 +63,6 @@ def test_distinct_mixed_small_and_large_keys(spark):
     small = spark.range(0, 20000).select(F.lit(0).alias("k"), (F.col("id") % 50).alias("u"))
     large = spark.range(0, 30000).select(F.lit(1).alias("k"), F.col("id").alias("u"))
     df = small.unionByName(large).repartition(6)
-    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", k=64, out_col="est").collect()}
+    got = {r["k"]: r["est"] for r in distinct_per_key(df, "k", "u", out_col="est").collect()}
     assert got[0] == 50.0
     assert abs(got[1] - 30000) <= 0.05 * 30000

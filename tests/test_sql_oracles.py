@@ -20,7 +20,8 @@ SCAN_JOBS = {
     "running_reduce_readings", "average_temperature_changelog", "tumbling_counts_late_drop",
     "tumbling_counts_ascending_watermark", "late_readings_dropped", "sliding_min_late_drop",
     "sliding_min_periodic_watermark", "sliding_min_punctuated_watermark", "running_click_rate",
-    "distinct_click_rate", "streaming_word_count", "feed_jump_alerts",
+    "distinct_click_rate", "streaming_word_count", "feed_jump_alerts", "skewed_jump_alerts",
+    "top2_temperatures_changelog", "watermark_delay_loss",
 }
 
 

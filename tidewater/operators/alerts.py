@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
@@ -37,6 +37,13 @@ def with_previous(
     return out
 
 
+def jumped(threshold: float, value_col: str = "temperature", prev_col: str = "prev_temperature") -> Column:
+    """Whether a value differs from the previous one by more than ``threshold``; false without a previous one."""
+    diff = F.abs(F.col(value_col) - F.col(prev_col))
+    # Spark orders NaN above every number; Infinity - Infinity is never a jump.
+    return F.col(prev_col).isNotNull() & ~F.isnan(diff) & (diff > F.lit(threshold))
+
+
 def jump_alerts(
     df: DataFrame,
     threshold: float = 10.0,
@@ -53,10 +60,7 @@ def jump_alerts(
     """
     kept = kept_values(df.select(order, key, value_col), value_col)
     prev = with_previous(kept, key, order, value_col, "prev_temperature", initial)
-    diff = F.abs(F.col(value_col) - F.col("prev_temperature"))
-    # Spark orders NaN above every number; Infinity - Infinity is never a jump.
-    jump = ~F.isnan(diff) & (diff > F.lit(threshold))
-    return prev.where(F.col("prev_temperature").isNotNull() & jump).select(order, key, "prev_temperature", value_col)
+    return prev.where(jumped(threshold, value_col)).select(order, key, "prev_temperature", value_col)
 
 
 def alert_counts_per_sensor(

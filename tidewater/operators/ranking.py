@@ -34,11 +34,12 @@ def top_k_per_key(
 
 def pad_ranks(top: DataFrame, key: str = "id", k: int = 2, filler: float = LOWEST_DOUBLE, out_col: str = "temp") -> DataFrame:
     """Give every key exactly ranks 1..k, filling the missing ones with ``filler``."""
-    have = top.groupBy(key).agg(F.max("rank").alias("_have"))
-    gaps = F.when(F.col("_have") < k, F.sequence(F.col("_have") + 1, F.lit(k)))
-    missing = have.select(key, F.explode(gaps).alias("rank"))
-    fill = missing.select(key, F.col("rank").cast("int").alias("rank"), F.lit(filler).alias(out_col))
-    return top.unionByName(fill)
+    # At most k rows a key are left, so all of a key's ranks fit one array.
+    ranks = top.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", out_col))).alias("_ranks"))
+    full = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda r: F.struct(
+        r.cast("int").alias("rank"), F.coalesce(F.get(F.col("_ranks")[out_col], r - 1), F.lit(filler)).alias(out_col)
+    ))
+    return ranks.select(key, F.inline(full))
 
 
 def top_n(df: DataFrame, order_cols: list, n: int) -> DataFrame:

@@ -78,6 +78,15 @@ def connect_comap(
     )
 
 
+def warning_or_healthy(tagged: DataFrame, id_col: str = "id", value_col: str = "temperature", tag_col: str = "tag") -> DataFrame:
+    """``connect_comap`` of both branches of a tagged table, in one pass over it."""
+    high = F.col(tag_col) == "high"
+    return tagged.select(
+        "seq", id_col, F.when(high, F.col(value_col)).alias(value_col),
+        F.when(high, "high temperature warning").otherwise("healthy").alias("status"),
+    )
+
+
 def freezing_alerts(
     df: DataFrame, threshold: float = 32.0, id_col: str = "id", value_col: str = "temperature"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ that row.  They all go through the skew-safe running scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
@@ -137,6 +137,42 @@ def final_click_rate(df: DataFrame, key: str = "item_id", distinct: bool = False
     )
 
 
+def top2_changelog(df: DataFrame, key: str = "id", order: str = "seq", value_col: str = "temperature", out_col: str = "temp") -> DataFrame:
+    """Retract / add changelog of each key's two highest values.
+
+    A row that changes them retracts every old rank and adds every new one.
+    Null and NaN values are skipped; equal values take separate ranks.  Of a new
+    value and the highest before it, the lower one is pushed down; the second
+    rank is the highest value ever pushed down.
+    """
+    v = F.col(value_col)
+    kept = df.select(order, key, value_col).where(v.isNotNull() & ~F.isnan(v))
+    first = running(kept, [key], [order], [Agg("_first", "max", v)], inclusive=False)
+    pushed = F.when(F.col("_first").isNotNull(), F.least(v, "_first"))
+    both = running(first, [key], [order], [Agg("_second", "max", pushed)], inclusive=False)
+
+    def rank(is_add: bool, place: int, value: Column) -> Column:
+        return F.struct(F.lit(is_add).alias("is_add"), F.lit(place).alias("rank"), value.alias(out_col))
+
+    events = F.array(
+        rank(False, 1, F.col("_first")), rank(False, 2, F.col("_second")),
+        rank(True, 1, F.greatest(v, "_first")), rank(True, 2, F.greatest(pushed, "_second")),
+    )
+    changed = both.where(F.col("_second").isNull() | (v > F.col("_second")))
+    return changed.select(order, key, F.inline(F.filter(events, lambda e: e[out_col].isNotNull()))).select(
+        order, "is_add", key, "rank", out_col
+    )
+
+
+# Values are summed as whole multiples of 1 / UNITS, which no order of additions rounds.
+UNITS = 1e12
+
+
+def _exact_mean(units: Column, others: Column, n: Column) -> Column:
+    mean = (F.coalesce(units, F.lit(0).cast("decimal(38,0)")) / n).cast("double") / F.lit(UNITS)
+    return F.when(others.isNull(), mean).otherwise(mean + others / n)
+
+
 def average_changelog(
     df: DataFrame, key: str = "id", order: str = "seq", value_col: str = "temperature", out_col: str = "avg_temp"
 ) -> DataFrame:
@@ -145,20 +181,25 @@ def average_changelog(
     The first kept row of a key adds its mean; a later row whose mean differs
     from the previous one retracts the old mean and adds the new one, both
     under the row's ``seq``.  An unchanged mean (NaN after NaN included) emits
-    nothing.
+    nothing.  Values are taken to twelve decimal places and summed exactly, so a
+    constant value gives one mean and each retraction equals the mean added
+    before it.  Values from 10^12 up, infinities and NaN are summed as doubles.
     """
-    kept = df.select(order, key, value_col).where(F.col(value_col).isNotNull())
+    v = F.col(value_col)
+    kept = df.select(order, key, value_col).where(v.isNotNull())
+    small = F.abs(v) < F.lit(1e12)
+    units, others = F.when(small, (v * F.lit(UNITS)).cast("decimal(25,0)")), F.when(~small, v)
     sc = running(
         kept,
         [key],
         [order],
-        [Agg("_psum", "sum", F.col(value_col)), Agg("_pcnt", "count", F.col(value_col))],
+        [Agg("_units", "sum", units), Agg("_others", "sum", others), Agg("_n", "count", v)],
         inclusive=False,
     )
-    v = F.col(value_col)
-    new_sum = F.when(F.col("_psum").isNull(), v).otherwise(F.col("_psum") + v)
-    sc = sc.withColumn("_new", new_sum / (F.col("_pcnt") + 1).cast("double")).withColumn(
-        "_old", F.when(F.col("_pcnt") > 0, F.col("_psum") / F.col("_pcnt").cast("double"))
+    all_units = F.coalesce(F.col("_units"), F.lit(0)) + F.coalesce(units, F.lit(0))
+    all_others = F.when(F.col("_others").isNull(), others).when(others.isNull(), F.col("_others")).otherwise(F.col("_others") + others)
+    sc = sc.withColumn("_new", _exact_mean(all_units, all_others, F.col("_n") + 1)).withColumn(
+        "_old", F.when(F.col("_n") > 0, _exact_mean(F.col("_units"), F.col("_others"), F.col("_n")))
     )
     changed = sc.where(F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.col("_new")))
     events = F.when(

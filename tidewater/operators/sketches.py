@@ -1,11 +1,9 @@
 """Small-memory estimates for very large logs.
 
-``distinct_per_key`` keeps, in every task, the ``k`` smallest distinct value
-hashes per key (the summary of a k-minimum-values sketch, Bar-Yossef et al.,
-2002).  Keys with fewer than ``k`` distinct values are counted exactly from
-these summaries; the few keys above get a HyperLogLog estimate (Flajolet et
-al., 2007; Heule et al., 2013) over their own rows.  A hot key costs ``k``
-rows per task in the shuffle, never all of its rows.
+``distinct_per_key`` aggregates one theta sketch per key (Dasgupta et al., *A
+Framework for Estimating Stream Expression Cardinalities*, 2016).  Tasks merge
+their rows into sketches before the shuffle, so a hot key costs one sketch of
+bounded size per task, never all of its rows.
 
 ``heavy_hitters`` uses mergeable Misra-Gries summaries (Misra and Gries, 1982;
 Agarwal et al., *Mergeable Summaries*, 2012).  Each task folds its rows into
@@ -24,64 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def _k_smallest(key: str, k: int, buffer_rows: int = 1 << 20):
-    def reduce(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        cur = pd.concat(frames, ignore_index=True).drop_duplicates().sort_values([key, "_h"], kind="stable")
-        return cur[cur.groupby(key, sort=False).cumcount() < k]
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Batches are buffered and reduced whenever the buffer doubles, so the
-        # work stays O(n log n) and memory stays bounded by the summary.
-        frames, buffered, floor = [], 0, buffer_rows
-        for pdf in batches:
-            frames.append(pdf)
-            buffered += len(pdf)
-            if buffered > floor:
-                kept = reduce(frames)
-                frames, buffered = [kept], len(kept)
-                floor = max(buffer_rows, 2 * len(kept))
-        if frames:
-            kept = reduce(frames)
-            if len(kept):
-                yield kept.reset_index(drop=True)
-
-    return summarise
+def distinct_per_key(df: DataFrame, key: str, value_col: str, log_entries: int = 14, out_col: str = "distinct_est") -> DataFrame:
+    """Estimated number of distinct non-null ``value_col`` per ``key``.
 
-
-def distinct_per_key(
-    df: DataFrame,
-    key: str,
-    value_col: str,
-    k: int = 1024,
-    out_col: str = "distinct_est",
-    rsd: float = 0.01,
-) -> DataFrame:
-    """Number of distinct ``value_col`` per ``key``: exact below ``k``, estimated above.
-
-    1. Each task keeps, per key, its ``k`` smallest distinct value hashes.
-    2. The union of these summaries is counted per key with a two-phase
-       distinct aggregation.  A key with fewer than ``k`` distinct hashes in the
-       union was never truncated by any task (a truncating task alone holds
-       ``k``), so that count is exact.
-    3. Keys at or above ``k`` get a HyperLogLog estimate (relative standard
-       error ``rsd``) computed over their own rows only.  Adaptive execution
-       sizes that set at run time and broadcasts it only when it is small.
+    Exact up to ``2 ** log_entries`` distinct values; above, the relative
+    standard error is ``2 ** (-log_entries / 2)``.
     """
-    hashed = df.select(F.col(key).cast("bigint").alias(key), F.xxhash64(F.col(value_col)).alias("_h"))
-    partial = hashed.mapInPandas(_k_smallest(key, k), f"{key} BIGINT, _h BIGINT")
-    exact = partial.groupBy(key).agg(F.count_distinct("_h").alias("_m"))
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # One row per key, written once to the shared checkpoint folder, so
-        # both uses below read it instead of summarising the input twice.
-        exact = exact.checkpoint(eager=True)
-    big = exact.where(F.col("_m") >= k).select(key)
-    est = (
-        df.join(big, key, "left_semi")
-        .groupBy(key)
-        .agg(F.approx_count_distinct(value_col, rsd).cast("double").alias("_est"))
-    )
-    value = F.when(F.col("_m") < k, F.col("_m").cast("double")).otherwise(F.col("_est"))
-    return exact.join(est, key, "left").select(key, value.alias(out_col))
+    hashed = F.when(F.col(value_col).isNotNull(), F.xxhash64(value_col))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, log_entries))
+    return df.groupBy(F.col(key).cast("bigint").alias(key)).agg(estimate.cast("double").alias(out_col))
 
 
 def _misra_gries(key: str, capacity: int):

@@ -22,7 +22,7 @@ Variants:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
@@ -89,6 +89,33 @@ def late_rows(
     )
 
 
+def loss_per_delay(
+    df: DataFrame, size: int = 10, longest: int = 300, key: str = "id", time_col: str = "timestamp", order: str = "seq"
+) -> DataFrame:
+    """Rows and whole windows that tumbling counts lose at each delay of 0 to ``longest`` seconds.
+
+    A row is lost at every delay up to its lateness, the time by which the
+    highest event time before it had passed its window's end; a window is lost
+    up to the smallest lateness of its rows.  One pass gives all delays.
+    """
+    seen = with_max_seen(df.select(order, key, time_col), time_col, order)
+    start = floor_to(F.col(time_col), size)
+    late = F.greatest(F.lit(-1), F.least(F.lit(longest), F.coalesce(F.col("_max_seen") - start - size, F.lit(-1))))
+    rows = seen.select(key, start.alias("_wstart"), late.cast("int").alias("late"))
+    # Latenesses are cut to the range asked for, so a window lists few of them.
+    windows = rows.groupBy(key, "_wstart", "late").agg(F.count(F.lit(1)).alias("n")).groupBy(key, "_wstart").agg(
+        F.min("late").alias("least"), F.collect_list(F.struct("late", "n", F.lit(0).cast("long").alias("w"))).alias("rows")
+    )
+    whole = F.struct(F.col("least").alias("late"), F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("w"))
+    lost = windows.select(F.inline(F.concat("rows", F.array(whole)))).where("late >= 0")
+    delays = df.sparkSession.range(longest + 1).select(F.col("id").cast("int").alias("late"), F.lit(0).alias("n"), F.lit(0).alias("w"))
+    totals = lost.unionByName(delays).groupBy("late").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    up = Window.orderBy(F.desc("late"))
+    return totals.select(
+        F.col("late").alias("delay_s"), F.sum("n").over(up).alias("lost_readings"), F.sum("w").over(up).alias("lost_windows")
+    )
+
+
 def sliding_min_dropping_late(
     df: DataFrame, size: int = 10, slide: int = 3, delay_seconds: float = 1.0, key: str = "id",
     time_col: str = "timestamp", order: str = "seq", value_col: str = "temperature",

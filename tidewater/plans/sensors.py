@@ -81,8 +81,7 @@ TEMPERATURE_SPLIT_SELECT_SQL = f"SELECT seq, id, temperature, {_TAG_SQL} AS tag
 def warning_connect_comap(spark: SparkSession, data_dir: str) -> DataFrame:
     """High branch as warnings with the temperature, low branch as healthy notices."""
     tagged = routing.tag_by_threshold(_readings(spark, data_dir).select("seq", "id", "temperature"))
-    branches = routing.split_streams(tagged)
-    return routing.connect_comap(branches["high"], branches["low"])
+    return routing.warning_or_healthy(tagged)
 
 
 WARNING_CONNECT_COMAP_SQL = f"""
@@ -311,6 +310,24 @@ SELECT id, CAST(rank AS INTEGER) AS rank, temp FROM (
 """
 
 
+def top2_temperatures_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's two highest temperatures as an updating result: old ranks retracted, new ones added."""
+    return running.top2_changelog(_readings(spark, data_dir))
+
+
+TOP2_TEMPERATURES_CHANGELOG_SQL = """
+WITH k AS (SELECT seq, id, temperature AS t FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+m AS (SELECT *, max(t) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS a FROM k),
+p AS (SELECT *, CASE WHEN a IS NOT NULL THEN least(t, a) END AS low FROM m),
+b AS (SELECT *, max(low) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS b FROM p),
+c AS (SELECT * FROM b WHERE b IS NULL OR t > b)
+SELECT seq, false AS is_add, id, 1 AS rank, a AS temp FROM c WHERE a IS NOT NULL
+UNION ALL SELECT seq, false, id, 2, b FROM c WHERE b IS NOT NULL
+UNION ALL SELECT seq, true, id, 1, greatest(t, coalesce(a, t)) FROM c
+UNION ALL SELECT seq, true, id, 2, greatest(low, coalesce(b, low)) FROM c WHERE a IS NOT NULL
+"""
+
+
 def top2_temperatures_padded(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Top-2 temperatures per sensor, always two rows: a missing second value is the lowest double."""
     return ranking.pad_ranks(top2_temperatures(spark, data_dir, k), "id", k)
@@ -338,8 +355,8 @@ SELECT min(seq) AS seq, id, timestamp, temperature FROM readings GROUP BY id, ti
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-arrived reading with a temperature for each sensor."""
     r = _readings(spark, data_dir).where(F.col("temperature").isNotNull())
-    last = F.max(F.struct("seq", "timestamp", "temperature")).alias("_l")
-    return r.groupBy("id").agg(last).select("id", "_l.seq", "_l.timestamp", "_l.temperature")
+    latest = [F.max_by(c, "seq").alias(c) for c in ("timestamp", "temperature")]
+    return r.groupBy("id").agg(F.max("seq").alias("seq"), *latest)
 
 
 LATEST_READING_PER_SENSOR_SQL = """
@@ -432,6 +449,24 @@ def late_readings_dropped(spark: SparkSession, data_dir: str, size: int = 10, de
     return watermarks.late_rows(_readings(spark, data_dir), size, delay)
 
 
+def watermark_delay_loss(spark: SparkSession, data_dir: str, longest: int = 300) -> DataFrame:
+    """Readings and whole 10-second windows lost at each watermark delay, to choose the delay."""
+    return watermarks.loss_per_delay(_readings(spark, data_dir), 10, longest)
+
+
+def skewed_jump_alerts(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Temperature-jump alerts over readings of which one sensor holds a third."""
+    return alerts.jump_alerts(read_table(spark, data_dir, "skewed_readings"), threshold)
+
+
+SKEWED_JUMP_ALERTS_SQL = """
+WITH k AS (SELECT seq, id, temperature, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev_temperature
+           FROM skewed_readings WHERE temperature IS NOT NULL AND NOT isnan(temperature))
+SELECT seq, id, prev_temperature, temperature FROM k
+WHERE abs(temperature - prev_temperature) > 10.0 AND NOT isnan(temperature - prev_temperature)
+"""
+
+
 def sliding_min_late_drop(spark: SparkSession, data_dir: str, delay: float = 1.0) -> DataFrame:
     """Sliding 10 s / 3 s minimum with a 1-second watermark that drops late rows."""
     return watermarks.sliding_min_dropping_late(_readings(spark, data_dir), 10, 3, delay)
@@ -463,6 +498,15 @@ k AS (SELECT *, ms IS NULL OR (ws + 10) * 1000 - 1 > ms * 1000 - {delay_ms} AS k
 """
 
 
+WATERMARK_DELAY_LOSS_SQL = _max_seen_sql() + """,
+s AS (SELECT id, timestamp - ((timestamp % 10) + 10) % 10 AS ws, ms FROM m),
+d AS (SELECT CAST(range AS INTEGER) AS delay_s FROM range(301)),
+w AS (SELECT id, ws, count(*) AS n, min(coalesce(ms - ws - 10, -1)) AS late FROM s GROUP BY id, ws)
+SELECT delay_s, (SELECT count(*) FROM s WHERE ms - ws - 10 >= delay_s) AS lost_readings,
+       (SELECT count(*) FROM w WHERE late >= delay_s) AS lost_windows
+FROM d
+"""
+
 TUMBLING_COUNTS_LATE_DROP_SQL = _tumbling_late_sql(1000) + """
 SELECT id, make_timestamp(ws * 1000000) AS window_start, count(temperature) AS cnt FROM k WHERE kept GROUP BY id, ws
 """
@@ -510,16 +554,19 @@ JOBS = (
     "sensor_id_hash",
     "sensor_id_split",
     "sensor_window_stats",
+    "skewed_jump_alerts",
     "sliding_min_late_drop",
     "sliding_min_periodic_watermark",
     "sliding_min_punctuated_watermark",
     "sliding_min_temperature",
     "temperature_split_select",
     "top2_temperatures",
+    "top2_temperatures_changelog",
     "top2_temperatures_padded",
     "tumbling_counts_ascending_watermark",
     "tumbling_counts_late_drop",
     "tumbling_sensor_counts",
     "union_split_streams",
     "warning_connect_comap",
+    "watermark_delay_loss",
 )

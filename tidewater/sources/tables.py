@@ -27,6 +27,7 @@ TEXT_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 
 SCHEMAS = {
     "readings": READINGS_SCHEMA,
+    "skewed_readings": READINGS_SCHEMA,
     "sensor_feed": SENSOR_FEED_SCHEMA,
     "temperatures": TEMPERATURES_SCHEMA,
     "user_actions": USER_ACTIONS_SCHEMA,

@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.operators.running import UNITS
+
 JUMP_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
 RATE_SCHEMA = "seq BIGINT, item_id INT, rate DOUBLE"
 WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
@@ -191,26 +193,29 @@ class MeanChangelogProcessor(StatefulProcessor):
 
     State per key: the running sum and count.  The first value of a key adds
     its mean; a value that changes the mean retracts the old mean and adds the
-    new one; an unchanged mean (NaN after NaN included) emits nothing.
+    new one; an unchanged mean (NaN after NaN included) emits nothing.  Sums are
+    exact as in the batch job: whole multiples of 1 / ``UNITS``, kept as text.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", "total DOUBLE, n BIGINT")
+        self.acc = handle.getValueState("acc", "units STRING, others DOUBLE, n BIGINT")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _concat(rows).sort_values("seq")
         if pdf.empty:
             return
-        total0, n0 = self.acc.get() if self.acc.exists() else (0.0, 0)
+        units0, others0, n0 = self.acc.get() if self.acc.exists() else ("0", 0.0, 0)
         vals = pdf["temperature"].to_numpy(dtype="float64")
-        sums = total0 + np.cumsum(vals)
+        small = np.abs(vals) < 1e12
+        units = int(units0) + np.cumsum([int(u) for u in np.rint(np.where(small, vals, 0.0) * UNITS)], dtype=object)
+        others = others0 + np.cumsum(np.where(small, 0.0, vals))
         counts = n0 + np.arange(1, len(vals) + 1)
-        new = sums / counts
-        old = np.concatenate([[total0 / n0 if n0 else np.nan], new[:-1]])
+        new = np.array([u / int(n) for u, n in zip(units, counts)]) / UNITS + others / counts
+        old = np.concatenate([[int(units0) / n0 / UNITS + others0 / n0 if n0 else np.nan], new[:-1]])
         first = counts == 1
         same = (old == new) | (np.isnan(old) & np.isnan(new))
         changed = ~first & ~same
-        self.acc.update((float(sums[-1]), int(counts[-1])))
+        self.acc.update((str(units[-1]), float(others[-1]), int(counts[-1])))
         seqs = pdf["seq"].to_numpy()
         sid = key[0]
         adds = first | changed
