@@ -82,6 +82,7 @@ def alert_counts_per_sensor(
 
 
 RISING_SCHEMA = "arm_seq BIGINT, id STRING, alert_time BIGINT, message STRING"
+DEADLINE_SCHEMA = f"{RISING_SCHEMA}, open BOOLEAN"
 
 
 def _rising_fold(message_suffix: str, delay: int):
@@ -90,7 +91,7 @@ def _rising_fold(message_suffix: str, delay: int):
         armed = None  # deadline
         armed_seq = None
         armed_id = None
-        out_seq, out_id, out_time = [], [], []
+        out_seq, out_id, out_time, out_open = [], [], [], []
         for pdf in batches:
             ids = pdf["id"].to_numpy(dtype=object)
             segs = pdf["segment"].to_numpy()
@@ -103,11 +104,11 @@ def _rising_fold(message_suffix: str, delay: int):
                 if group != cur:
                     if armed is not None:
                         # The sensor's last segment ended with the input.
-                        out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed)
+                        out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed), out_open.append(True)
                     cur, armed, armed_seq, armed_id = group, None, None, ids[i]
                 ts = tss[i]
                 if armed is not None and armed < ts:
-                    out_seq.append(armed_seq), out_id.append(ids[i]), out_time.append(armed)
+                    out_seq.append(armed_seq), out_id.append(ids[i]), out_time.append(armed), out_open.append(False)
                     armed, armed_seq = None, None
                 if closing[i]:
                     # The fall that starts the next segment disarms what is left.
@@ -115,16 +116,16 @@ def _rising_fold(message_suffix: str, delay: int):
                 elif rises[i] and armed is None:
                     armed, armed_seq = int(ts) + delay, int(seqs[i])
             if len(out_seq) >= 4096:
-                yield _rising_frame(out_seq, out_id, out_time, message_suffix)
-                out_seq, out_id, out_time = [], [], []
+                yield _rising_frame(out_seq, out_id, out_time, out_open, message_suffix)
+                out_seq, out_id, out_time, out_open = [], [], [], []
         if armed is not None:
-            out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed)
-        yield _rising_frame(out_seq, out_id, out_time, message_suffix)
+            out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed), out_open.append(True)
+        yield _rising_frame(out_seq, out_id, out_time, out_open, message_suffix)
 
     return fold
 
 
-def _rising_frame(seqs, ids, times, suffix) -> pd.DataFrame:
+def _rising_frame(seqs, ids, times, still_open, suffix) -> pd.DataFrame:
     ids_arr = pd.Series(ids, dtype=object)
     return pd.DataFrame(
         {
@@ -132,6 +133,7 @@ def _rising_frame(seqs, ids, times, suffix) -> pd.DataFrame:
             "id": ids_arr,
             "alert_time": pd.Series(times, dtype="int64"),
             "message": ids_arr.astype(object) + suffix if len(ids) else pd.Series([], dtype=object),
+            "open": pd.Series(still_open, dtype="bool"),
         }
     )
 
@@ -140,7 +142,7 @@ def _rising_frame(seqs, ids, times, suffix) -> pd.DataFrame:
 RISING_MESSAGE_SUFFIX = " 温度连续上升"
 
 
-def rising_alerts(
+def rising_deadlines(
     df: DataFrame,
     delay: int = 5,
     key: str = "id",
@@ -153,7 +155,7 @@ def rising_alerts(
     Per key in ``order``: a rise arms a deadline ``t + delay`` when none is
     armed; a fall, or a previous value of 0.0, disarms; an equal value changes
     nothing; before each row a deadline strictly earlier than the row's time
-    fires.  Deadlines still armed at the end fire.
+    fires.  ``open`` marks deadlines still armed at the end of the input.
 
     A fall always clears the state, so each key's rows split into segments
     that start at a fall and can be folded independently.  Each fall is also
@@ -182,4 +184,9 @@ def rising_alerts(
     )
     fold = _rising_fold(RISING_MESSAGE_SUFFIX, int(delay))
     parts = ready.repartition(key, "segment").sortWithinPartitions(key, "segment", order)
-    return parts.mapInPandas(fold, RISING_SCHEMA)
+    return parts.mapInPandas(fold, DEADLINE_SCHEMA)
+
+
+def rising_alerts(df: DataFrame, delay: int = 5, key: str = "id", order: str = "seq", time_col: str = "timestamp", value_col: str = "temperature") -> DataFrame:
+    """``rising_deadlines`` where the end of the input fires what is still armed."""
+    return rising_deadlines(df, delay, key, order, time_col, value_col).drop("open")

@@ -62,6 +62,24 @@ def running_reduce(
     )
 
 
+def running_transform(df: DataFrame, weight_col: str, key: str = "id", order: str = "seq", value_col: str = "temperature", time_col: str = "timestamp", offset: float = 10.0) -> DataFrame:
+    """Running sum and keyed reduce (see ``running_reduce``) of each row, from one scan.
+
+    A row counts ``weight_col`` times, so one row can stand for earlier ones: it
+    holds their sum, their number and their first time.
+    """
+    out = running(df, [key], [order], [
+        Agg("temp_sum", "sum", F.col(value_col)), Agg("_n", "sum", F.col(weight_col)), Agg("_first", "first", F.col(time_col)),
+    ])
+    v = F.col(value_col)
+    reduced = {
+        "reduced_timestamp": F.col("_first") + F.col("_n") - 1,
+        "reduced_temperature": F.when(F.col("_n") == 1, v).otherwise(v + F.lit(offset)),
+        weight_col: F.col("_n"),
+    }
+    return out.withColumns(reduced).drop(time_col, value_col, "_n", "_first")
+
+
 def valid_actions(df: DataFrame, action_col: str = "action") -> DataFrame:
     """Rows whose action is exactly ``show`` or ``click``."""
     return df.where(F.col(action_col).isin(*VALID_ACTIONS))
