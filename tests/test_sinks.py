@@ -95,6 +95,19 @@ def test_document_writer(spark, tables, tmp_path):
     assert docs[0] == "1700000003"
 
 
+def test_documents_sent_twice_under_ids_overwrite(spark, tables, tmp_path):
+    d = tables(readings=fixtures.readings())
+    path = str(tmp_path / "index.db")
+    docs = reading_documents(spark.read.parquet(f"{d}/readings.parquet"))
+    for batch in (docs, docs.limit(3)):
+        write_documents(batch, lambda: FileIndexClient(path), chunk=2, with_ids=True)
+    index = {}
+    for meta, doc in sqlite3.connect(path).execute("SELECT meta, doc FROM docs ORDER BY rowid"):
+        index[json.loads(meta)["index"]["_id"]] = json.loads(doc)
+    expected = stores.reading_documents_with_ids(spark, d).collect()
+    assert index == {r["doc_id"]: {"sensor_id": r["sensor_id"], "temperature": r["temperature"], "ts": r["ts"]} for r in expected}
+
+
 def test_main_and_side_outputs(spark, tables, tmp_path):
     d = tables(readings=fixtures.readings())
     df = spark.read.parquet(f"{d}/readings.parquet")

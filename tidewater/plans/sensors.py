@@ -93,10 +93,11 @@ FROM readings
 
 
 def union_split_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high and low branches merged back, every row kept once."""
-    tagged = routing.tag_by_threshold(_readings(spark, data_dir))
-    branches = routing.split_streams(tagged)
-    return routing.union_all(branches["high"], branches["low"])
+    """The high and low branches merged back, every row kept once.
+
+    Selecting both tags is the union of the two branches in one read.
+    """
+    return routing.select_tags(routing.tag_by_threshold(_readings(spark, data_dir)), "high", "low")
 
 
 UNION_SPLIT_STREAMS_SQL = f"SELECT seq, id, timestamp, temperature, {_TAG_SQL} AS tag FROM readings"
