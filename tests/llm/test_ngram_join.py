@@ -66,6 +66,17 @@ def test_large_group_over_many_blocks(spark, monkeypatch):
     assert result(df, 3, 90) == expected
 
 
+def test_short_texts(spark):
+    """Many pairs of short texts, one of which has another word at its end."""
+    rows = []
+    for i in range(400):
+        text = [f"p{i}w{j}" for j in range(12 + i % 9)]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join([*text, "end"]))]
+    df = spark.createDataFrame([(a, b, None) for a, b in rows], SCHEMA)
+    for words, percent in [(3, 90), (5, 80)]:
+        assert result(df, words, percent) == brute_force(rows, words, percent)
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert result(spark.createDataFrame([], SCHEMA), 3, 90) == {}
     df = spark.createDataFrame([(1, "a b c d", None), (1, "a b c d", None), (2, "a b c d", None)], SCHEMA)

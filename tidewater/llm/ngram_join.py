@@ -14,7 +14,7 @@ of all tokens the two share one among their first few.  The join keeps to that:
    before whole sets are compared.  Documents already connected are not
    compared again, so a large group yields a tree of links, not all its pairs.
 
-Every filter is exact: no link between different texts is lost.
+The filters lose no link between different texts.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from tidewater.llm.shingles import set_digests, shingle_sets
 from tidewater.llm.storage import stored
 from tidewater.llm.words import byte_slices, mix64
 
+# Sets of up to so many tokens show all of them to the candidate search, larger ones a fixed share.
+SHORT = 200
 # Documents in a block; a task compares two blocks at a time.
 BLOCK = 256
 # Bits of the filter that says which texts are needed again: 1 MB at any size of the input.
@@ -116,11 +118,28 @@ def chosen_sets(documents: DataFrame, words: int, marked: np.ndarray) -> DataFra
     return located.mapInArrow(read, "row long, doc_id long, size long, tokens array<long>")
 
 
+def search_tokens(sets: DataFrame, percent: int, share: float) -> DataFrame:
+    """``row, size, token``: what the candidate search sees of every set.
+
+    A sample could miss all that two short sets share, so these show every token.
+    Sets near the limit appear both ways, marked apart, so that both ends of a
+    link always meet in one of them.
+    """
+
+    def seen(tokens: Column, whole: bool) -> Column:
+        return F.transform(tokens, lambda t: F.struct(F.lit(whole).alias("whole"), t.alias("hash")))
+
+    every = F.when(F.col("size") * percent <= SHORT * 100, seen(F.col("tokens"), True))
+    some = F.when(F.col("size") > SHORT, seen(F.filter("tokens", lambda t: _sampled(t, share)), False))
+    none = F.array().cast("array<struct<whole:boolean,hash:bigint>>")
+    return sets.select("row", "size", F.explode(F.concat(F.coalesce(every, none), F.coalesce(some, none))).alias("token"))
+
+
 def candidate_groups(sets: DataFrame, percent: int, share: float) -> DataFrame:
     """``row, candidates``: groups that hold both ends of every link, from the rarest-first order."""
-    tokens = sets.select("row", "size", F.explode(F.filter("tokens", lambda t: _sampled(t, share))).alias("token"))
+    tokens = search_tokens(sets, percent, share)
     counts = tokens.groupBy(F.col("token").alias("counted")).agg(F.count(F.lit(1)).alias("n"))
-    rarest = Window.partitionBy("row").orderBy("n", "token")
+    rarest = Window.partitionBy("row", "token.whole").orderBy("n", "token")
     prefixes = stored(
         tokens.join(counts, spread_key("token") == spread_key("counted"))
         .withColumn("place", F.row_number().over(rarest) - 1)
