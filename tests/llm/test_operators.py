@@ -119,3 +119,16 @@ def test_archive_round_trip(spark, tmp_path):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert rows[i] == (len(data), digest, "response" if i == first else "revisit", None if i == first else first)
         assert bodies[i] == (data if i == first else b"")
+
+
+def test_archive_of_repeated_pages(spark, tmp_path):
+    rows = [(1, "http://h.test/", "same"), (1, "http://h.test/", "same"), (2, "http://h.test/2", "same")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive"), "2026-02-02T00:00:00Z")
+    found = warc.capture_digests(warc.assemble_captures(warc.read_archive(spark, str(tmp_path / "archive")))).collect()
+    assert sorted((r["page_id"], r["refers_to"]) for r in found if r["refers_to"]) == [(2, 1)] and len(found) == 3
+
+
+def test_mixed_documents_without_ids_stay(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (1, "d e f", "s"), (1, "d e f", "s")], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, share=2.0)
+    assert sorted(r["text"] for r in mixing.repeat_documents(docs, mix).collect()) == ["a b c"] * 2 + ["d e f"] * 4

@@ -142,8 +142,11 @@ def mix_sources(
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: a row for each copy, none for those left out."""
+    """The documents as the mix takes them: a row for each copy, none for those left out.
+
+    Rows that repeat an id are taken alike; those without an id count as repeating one.
+    """
     copies = mix.select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies")).where("copies > 0").dropDuplicates(["mixed_id"])
-    repeated = documents.join(copies, documents["doc_id"] == copies["mixed_id"])
+    repeated = documents.join(copies, documents["doc_id"].eqNullSafe(copies["mixed_id"]))
     times = F.explode(F.array_repeat(F.lit(1), F.col("mixed_copies").cast("int")))
     return repeated.select(*[documents[c] for c in documents.columns], times.alias("mixed_copy")).drop("mixed_copy")

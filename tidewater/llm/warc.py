@@ -169,13 +169,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def capture_digests(captures: DataFrame) -> DataFrame:
-    """What each page's capture holds; revisits name the page whose capture has the payload."""
+    """What each page's capture holds; revisits name the page whose capture has the payload.
+
+    Pages that repeat an id each get a row.
+    """
     page = F.col("metadata.fields")["page-id"].cast("long")
     flat = captures.select(
         page.alias("page_id"), "record_id", F.col("response.payload_bytes").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_to_id"),
     )
-    holders = flat.where("record_type = 'response'").select(F.col("record_id").alias("holder_id"), F.col("page_id").alias("refers_to"))
+    holders = flat.where("record_type = 'response'").select(F.col("record_id").alias("holder_id"), F.col("page_id").alias("refers_to")).distinct()
     return flat.join(holders, spread_key("refers_to_id") == spread_key("holder_id"), "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
