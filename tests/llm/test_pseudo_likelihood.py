@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
 
-from tidewater.llm.pseudo_likelihood import Shape, score_documents
+import pytest
+
+from tidewater.llm.pseudo_likelihood import FEW_WORDS, Shape, score_documents
 
 SCHEMA = "doc_id long, text string"
 
@@ -22,3 +25,17 @@ def test_held_out_texts_score_above_shuffled_ones(spark):
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("held", [0, 12, 1000])
+def test_probabilities_of_all_words_sum_to_one(spark, held):
+    """One text per word, all with the same empty surroundings; rare words share units."""
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, w) for i, w in enumerate(words)] + [(100 + i, " ".join(words[: i + 1])) for i in range(40)]
+    scored = {r["doc_id"]: r["log_likelihood"] for r in score_documents(spark.createDataFrame(rows, SCHEMA), Shape(frequent=8, shared=4), held).collect()}
+    assert len(scored) == len(rows)
+    assert sum(math.exp(scored[i]) for i in range(60)) == pytest.approx(1, abs=1e-4)
+
+
+def test_units_grow_with_the_vocabulary():
+    assert Shape().grown(1000) == Shape() and Shape().grown(8 * FEW_WORDS).units == 2 * Shape().units

@@ -3,14 +3,15 @@
 Frequent words are units of their own, all others share units by hash.  A small
 network sees the units around a masked place and predicts the one behind the
 mask.  Tasks train it on their documents, round by round from the average of
-the round before, until every document was used once.  A text's score is the
-sum of the log-probabilities of all its words.
+the round before, until every document was used once.  Which of a unit's words
+stands there follows from how often each occurs in all documents.  A text's
+score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.components import spread_key
 from tidewater.llm.shingles import word_hashes
-from tidewater.llm.words import byte_slices, split_words
+from tidewater.llm.storage import stored
+from tidewater.llm.words import WordTable, byte_slices, split_words
 
 # Words in one gradient step, and in one step of scoring.
 STEP, SCORED = 2048, 16384
+# So many of the most frequent words have their counts at hand in every task; the others' are joined.
+HELD = 1 << 17
+# From this number of different words on, units grow with its cube root.
+FEW_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Shape:
-    """Size of the model; none of it depends on the corpus."""
+    """Size of the model for a small vocabulary."""
 
     frequent: int = 96  # words with a unit of their own
     shared: int = 32  # units of all other words
@@ -41,13 +48,18 @@ class Shape:
     def units(self) -> int:
         return self.frequent + self.shared
 
+    def grown(self, vocabulary: int) -> Shape:
+        """The shape for so many different words."""
+        times = max(1.0, (vocabulary / FEW_WORDS) ** (1 / 3))
+        return replace(self, frequent=round(self.frequent * times), shared=round(self.shared * times))
+
     def sizes(self) -> list[tuple[int, int]]:
         inputs = 2 * self.reach * self.width
         return [(self.units + 1, self.width), (inputs + 1, self.hidden), (self.hidden + 1, self.units)]
 
 
-def frequent_words(documents: DataFrame, n: int) -> list[str]:
-    """The ``n`` most frequent words of all documents, counted over whole texts."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """``word, n`` for every different word of all documents, counted over whole texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,17 +69,56 @@ def frequent_words(documents: DataFrame, n: int) -> list[str]:
                 seen = pa.array(counts > 0)
                 yield pa.record_batch([table.vocabulary.filter(seen).cast(pa.string()), pa.array(counts).filter(seen)], ["word", "n"])
 
-    counts = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class Lexicon:
+    """Units of all words, and the counts of units and of the most frequent words."""
+
+    shape: Shape
+    words: pa.Array  # by falling count; the first ones are units of their own
+    counts: np.ndarray
+    totals: np.ndarray | None = None  # occurrences of each unit's words
+
+    def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's unit and its place in ``words``, -1 for the others."""
+        places = pc.fill_null(pc.index_in(vocabulary, self.words.cast(vocabulary.type)), -1).to_numpy(zero_copy_only=False)
+        units, rest = places.astype(np.int64), np.flatnonzero((places < 0) | (places >= self.shape.frequent))
+        hashes = word_hashes(vocabulary.take(pa.array(rest)))
+        units[rest] = self.shape.frequent + (hashes % np.uint64(self.shape.shared)).astype(np.int64)
+        return units, places
+
+    def units(self, table: WordTable) -> np.ndarray:
+        return self.look_up(table.vocabulary)[0][table.codes]
 
+    def known_logs(self, units: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log-probability of each word within its unit; for words not in ``words`` still without their own count."""
+        own = np.append(self.counts, 1)[places]
+        return np.log(own) - np.log(self.totals[units])
 
-def _units(texts: pa.Array, words: list[str], shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """Units of all words and the start of each text."""
-    table = split_words(texts)
-    known = pc.index_in(table.vocabulary, pa.array(words, table.vocabulary.type))
-    known = pc.fill_null(known, -1).to_numpy(zero_copy_only=False)
-    rest = shape.frequent + (word_hashes(table.vocabulary) % np.uint64(shape.shared)).astype(np.int64)
-    return np.where(known < 0, rest, known)[table.codes], table.starts
+
+def build_lexicon(counts: DataFrame, shape: Shape, held: int) -> Lexicon:
+    """Lexicon of counted words with at most ``held`` words at hand."""
+    level = F.floor(F.log2("n") * 16)
+    levels = sorted(((r["level"], r["words"]) for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect()), reverse=True)
+    sizes = np.cumsum([words for _, words in levels])
+    least = [at for (at, _), size in zip(levels, sizes) if size <= held]
+    top = counts.where(level >= least[-1]).toArrow() if least else pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    top = top.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
+    words = pa.concat_arrays([pa.array([], pa.string()), *(c.cast(pa.string()) for c in top["word"].chunks)])
+    lexicon = Lexicon(shape.grown(int(sizes[-1]) if levels else 0), words, top["n"].to_numpy())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(lexicon.shape.units)
+        for batch in batches:
+            totals += np.bincount(lexicon.look_up(batch.column("word"))[0], batch.column("n").to_numpy(), len(totals))
+        yield pa.record_batch([pa.array(np.arange(len(totals))), pa.array(totals.astype(np.int64))], ["unit", "n"])
+
+    totals = np.zeros(lexicon.shape.units)
+    for r in counts.mapInArrow(add_up, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n")).collect():
+        totals[r["unit"]] = r["n"]
+    return replace(lexicon, totals=totals)
 
 
 def _contexts(units: np.ndarray, starts: np.ndarray, shape: Shape) -> np.ndarray:
@@ -119,8 +170,9 @@ class Network:
         self.values -= self.shape.rate * gradient / (np.sqrt(squares) + 1e-6)
 
 
-def train_network(documents: DataFrame, words: list[str], shape: Shape) -> np.ndarray:
+def train_network(documents: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """Parameters trained on all documents; an empty corpus leaves the first ones."""
+    shape = lexicon.shape
     values = Network(shape).values
 
     def learn(start: np.ndarray):
@@ -128,8 +180,9 @@ def train_network(documents: DataFrame, words: list[str], shape: Shape) -> np.nd
             network, squares, seen = Network(shape, start), np.zeros(len(start), np.float32), 0
             for batch in batches:
                 for part in byte_slices(batch, "text"):
-                    units, starts = _units(part.column("text"), words, shape)
-                    context = _contexts(units, starts, shape)
+                    table = split_words(part.column("text"))
+                    units = lexicon.units(table)
+                    context = _contexts(units, table.starts, shape)
                     for i in range(0, len(units), STEP):
                         network.train(context[i : i + STEP], units[i : i + STEP], squares)
                     seen += len(units)
@@ -149,26 +202,49 @@ def train_network(documents: DataFrame, words: list[str], shape: Shape) -> np.nd
     return values
 
 
-def score_documents(documents: DataFrame, shape: Shape = Shape()) -> DataFrame:
+def score_documents(documents: DataFrame, shape: Shape = Shape(), held: int = HELD) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document.
 
     The model is trained on the same documents.  A text without words scores 0
-    and has no mean.  Repeated rows each get a row.
+    and has no mean.  Repeated rows each get a row.  ``held`` changes only where
+    word counts are looked up.
     """
-    words = frequent_words(documents, shape.frequent)
-    values = train_network(documents, words, shape)
+    counts = stored(count_words(documents), "word-counts")
+    lexicon = build_lexicon(counts, shape, held)
+    shape, values = lexicon.shape, train_network(documents, lexicon)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(shape, values)
+        network, columns = Network(shape, values), ["row", "doc_id", "word", "n", "score"]
+        network.last[-1, lexicon.totals == 0] = -1e9  # units without words get no probability
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                units, starts = _units(part.column("text"), words, shape)
-                context = _contexts(units, starts, shape)
+                table = split_words(part.column("text"))
+                found, places = lexicon.look_up(table.vocabulary)
+                units, within = found[table.codes], lexicon.known_logs(found, places)[table.codes]
+                context = _contexts(units, table.starts, shape)
                 logs = [network.log_probabilities(context[i : i + SCORED], units[i : i + SCORED]) for i in range(0, len(units), SCORED)]
-                sums = np.concatenate([[0.0], np.cumsum(np.concatenate([np.zeros(0), *logs]), dtype=np.float64)])
-                total, n = sums[starts[1:]] - sums[starts[:-1]], np.diff(starts)
-                mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-                yield pa.record_batch([part.column("doc_id"), pa.array(n), pa.array(total), mean], ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    schema = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+                sums = np.concatenate([[0.0], np.cumsum(np.concatenate([np.zeros(0), *logs]) + within, dtype=np.float64)])
+                total, rows = sums[table.starts[1:]] - sums[table.starts[:-1]], part.column("row")
+                # No word begins with a blank, so a text's own row meets no count.
+                key = pc.binary_join_element_wise("", rows.cast(pa.string()), " ")
+                yield pa.record_batch([rows, part.column("doc_id"), key, pa.array(table.counts), pa.array(total)], columns)
+                rare = (places < 0)[table.codes]
+                pairs, n = np.unique(table.owners[rare] * len(places) + table.codes[rare], return_counts=True)
+                if len(pairs):
+                    owners, codes = np.divmod(pairs, len(places))
+                    words = table.vocabulary.take(pa.array(codes)).cast(pa.string())
+                    yield pa.record_batch([rows.take(pa.array(owners)), pa.nulls(len(n), pa.int64()), words, pa.array(n), pa.nulls(len(n), pa.float64())], columns)
+
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    pieces = numbered.mapInArrow(score, "row long, doc_id long, word string, n long, score double")
+    seen = counts.select(F.col("word").alias("counted"), F.log("n").alias("log_count"))
+    return (
+        pieces.join(seen, spread_key("word") == spread_key("counted"), "left")
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.sum(F.when(F.col("score").isNotNull(), F.col("n"))).alias("n_words"),
+            F.sum(F.coalesce("score", F.col("n") * F.col("log_count"))).alias("log_likelihood"),
+        )
+        .select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))
+    )
