@@ -4,13 +4,16 @@ Templates and documents are fingerprinted alike: of every few neighbouring word
 sequences the one with the smallest hash stands for all (winnowing).  A
 document's fingerprints look up templates in an inverted index; where one hits,
 the template is aligned with the words around it, allowing for inserted,
-missing and changed words within a band.
+missing and changed words within a band.  The words that tell a license from
+its neighbours must all be there, and of overlapping finds the one with most
+words is reported.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 from collections.abc import Iterator, Sequence
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +30,33 @@ GRAM, WINNOW = 3, 2
 LEAST_PERCENT = 80
 PUNCTUATION = ".,;:!?\"'()[]<>*#/"
 
-# Notices and short licenses by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-]
+# A template is aligned where one in so many of its words begins a fingerprint met nearby.
+SPARSEST = 20
+# Templates of more words are aligned along the middle of nearby hits, once for each neighbourhood.
+LONG = 64
+# Phrases that whole licenses share with no neighbour of theirs.
+TELLING = {
+    "GPL-2.0": ["GNU General Public License"],
+    "GPL-3.0": ["refers to version 3 of the GNU General Public License"],
+    "LGPL-2.1": ["GNU Lesser General Public License"],
+    "LGPL-3.0": ["refers to version 3 of the GNU Lesser General Public License"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0 International Public License"],
+}
+
+# License by SPDX identifier, text, and phrases that must be found unchanged.
+Template = tuple[str, str, Sequence[str]]
+
+
+def load_templates() -> list[Template]:
+    """The notices, with telling phrases in braces there, and the whole licenses beside them."""
+    folder = files("tidewater.llm") / "licenses"
+    notices = [line.split("\t") for line in (folder / "notices.tsv").read_text("utf-8").splitlines()]
+    short = [(name, re.sub("[{}]", "", text), re.findall(r"{(.*?)}", text)) for name, text in notices]
+    whole = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+    return short + [(name, text, TELLING.get(name, [])) for name, text in whole]
+
+
+TEMPLATES = load_templates()
 
 
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,40 +87,75 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
     return int(best[-1]), int(np.argmax(best == best[-1]))
 
 
+def has_phrase(words: np.ndarray, phrase: np.ndarray) -> bool:
+    if len(words) < len(phrase):
+        return False
+    return bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
+
+
 class TemplateIndex:
     """Inverted index from fingerprints to the templates and places that have them."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
-        self.names = [name for name, _ in templates]
-        words, starts = _hashes(pa.array([text for _, text in templates]))
+    def __init__(self, templates: Sequence[Template]) -> None:
+        self.names = [name for name, _, _ in templates]
+        words, starts = _hashes(pa.array([text for _, text, _ in templates]))
         self.words = [words[a:b] for a, b in zip(starts, starts[1:])]
-        postings = defaultdict(list)
-        for t, own in enumerate(self.words):
-            for at in fingerprints(own).tolist():
-                postings[int(window_hashes(own[at : at + GRAM], GRAM)[0])].append((t, at))
-        self.postings, self.grams = dict(postings), np.sort(np.array(list(postings), np.uint64))
-
-    def scan(self, words: np.ndarray, places: Sequence[int], grams: Sequence[int]) -> Iterator[tuple[str, int, int, int, int]]:
-        """(license, template, matched percent, first word, end) for the hits at ``places``."""
-        reached = [-1] * len(self.words)
-        for place, gram in zip(places, grams):
-            for t, at in self.postings[gram]:
-                template = self.words[t]
-                if place < reached[t]:
-                    continue
-                band = max(2, len(template) // 8)
-                low = max(place - at - band, 0)
-                region, shift = words[low : place - at + len(template) + 2 * band], place - at - low
-                found, end = align(template, region, shift, band)
-                if 100 * found < LEAST_PERCENT * len(template):
+        self.telling = [[_hashes(pa.array([phrase]))[0] for phrase in phrases] for _, _, phrases in templates]
+        self.least = np.array([max(1, len(own) // SPARSEST) for own in self.words])
+        places = [fingerprints(own) for own in self.words]
+        grams = np.concatenate([window_hashes(own, GRAM)[at] for own, at in zip(self.words, places)])
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.places = grams[order], np.concatenate(places)[order]
+        self.owners = np.repeat(np.arange(len(places)), [len(at) for at in places])[order]
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every meeting of a fingerprint with a template: index in ``grams``, template, place there."""
+        first = np.searchsorted(self.grams, grams)
+        n = np.searchsorted(self.grams, grams, side="right") - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        return np.repeat(np.arange(len(grams)), n), self.owners[at], self.places[at]
+
+    def align_all(self, words: np.ndarray, t: int, places: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(template words found, template, first word, end) for template ``t`` and its hits in a text."""
+        template, reached, failed = self.words[t], -1, []
+        band = max(2, len(template) // 8)
+        shifts = np.sort(places - at)
+        lows, highs = np.searchsorted(shifts, places - at - band), np.searchsorted(shifts, places - at + band, side="right")
+        for i in np.flatnonzero(highs - lows >= self.least[t]).tolist():
+            if places[i] < reached:
+                continue
+            begin = int(places[i] - at[i])
+            if len(template) > LONG:
+                begin = int(shifts[(lows[i] + highs[i]) // 2])
+                if any(abs(begin - other) <= band // 2 for other in failed):
                     continue
+            low = max(begin - band, 0)
+            region, shift = words[low : max(begin + len(template) + 2 * band, 0)], begin - low
+            found, end = align(template, region, shift, band)
+            if 100 * found >= LEAST_PERCENT * len(template):
                 # The same from behind gives the latest start.
                 _, length = align(template[::-1], region[:end][::-1], end - shift - len(template), 2 * band)
-                reached[t] = low + end
-                yield self.names[t], t, 100 * found // len(template), low + end - length, low + end
-
-
-def scan_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
+                if all(has_phrase(region[end - length : end], phrase) for phrase in self.telling[t]):
+                    reached = low + end
+                    yield found, t, low + end - length, low + end
+                    continue
+            failed.append(begin)
+
+    def scan(self, words: np.ndarray, owners: np.ndarray, places: np.ndarray, at: np.ndarray) -> Iterator[tuple[str, int, int, int, int]]:
+        """(license, template, matched percent, first word, end) of the best finds that don't overlap."""
+        found = []
+        for t in np.flatnonzero(np.bincount(owners, minlength=len(self.words)) >= self.least).tolist():
+            own = owners == t
+            found += self.align_all(words, t, places[own], at[own])
+        best = []
+        for n, t, first, end in sorted(found, key=lambda f: (-f[0], len(self.words[f[1]]), f[1:])):
+            if all(end <= other[2] or first >= other[3] for other in best):
+                best.append((n, t, first, end))
+        for n, t, first, end in sorted(best, key=lambda f: f[2]):
+            yield self.names[t], t, 100 * n // len(self.words[t]), first, end
+
+
+def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row per license text found: ``doc_id, license, template, coverage_percent, first_word, end_word``.
 
     Words are counted from 0 and ``end_word`` is the one after the last.  Null
@@ -119,15 +172,15 @@ def scan_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
                 words, starts = _hashes(part.column("text"))
                 kept = fingerprints(words)
                 grams = window_hashes(words, GRAM)[kept]
-                at = np.minimum(np.searchsorted(index.grams, grams), len(index.grams) - 1)
-                hit = index.grams[at] == grams
-                kept, grams = kept[hit], grams[hit]
                 owner = np.searchsorted(starts, kept, side="right") - 1
+                inside = kept + GRAM <= starts[owner + 1]
+                kept, owner, grams = kept[inside], owner[inside], grams[inside]
+                hit, template, at = index.look_up(grams)
+                docs, edges = np.unique(owner[hit], return_index=True)
                 ids, rows = part.column("doc_id").to_pylist(), []
-                for doc in np.unique(owner).tolist():
+                for doc, low, high in zip(docs.tolist(), edges, [*edges[1:], len(hit)]):
                     a, b = starts[doc], starts[doc + 1]
-                    own = (owner == doc) & (kept + GRAM <= b)
-                    rows += [(ids[doc], *found) for found in index.scan(words[a:b], (kept[own] - a).tolist(), grams[own].tolist())]
+                    rows += [(ids[doc], *found) for found in index.scan(words[a:b], template[low:high], kept[hit[low:high]] - a, at[low:high])]
                 if rows:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
