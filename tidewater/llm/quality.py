@@ -30,6 +30,8 @@ BOILERPLATE = (
     "all rights reserved", "enable javascript", "sign in", "log in", "subscribe to", "click here", "share this", "lorem ipsum",
 )
 MOST_BOILERPLATE_WORDS = 30
+# Whole words only: "design in" doesn't hold "sign in".
+FURNITURE = r"(?i)(?:^|[^\pL\pN_])(?:" + "|".join(BOILERPLATE) + r")(?:$|[^\pL\pN_])"
 # A line fails if more than one word in so many only repeats the word before it.
 MOST_STUTTERS = 4
 # A document may lose this share of its text.
@@ -80,7 +82,7 @@ def failed_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     noisy = 2 * np.maximum(symbols, _per_piece(data == ord("!"), offsets)) > words
     unfinished = ~_has_end_mark(lines, data, offsets) & (words < LONG_LINE)
     navigation = 4 * _per_piece(data == ord("|"), offsets) > words
-    furniture = pc.match_substring_regex(lines, "(?i)" + "|".join(BOILERPLATE)).to_numpy(zero_copy_only=False)
+    furniture = pc.match_substring_regex(lines, FURNITURE).to_numpy(zero_copy_only=False)
     failed = noisy | unfinished | navigation | (furniture & (words < MOST_BOILERPLATE_WORDS))
     return failed & (words > 0), words, symbols
 
