@@ -39,6 +39,33 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(url_host(url), url_path(url), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+
+    def take(taken: Column, step: Column) -> Column:
+        up = F.when(F.size(taken) > 1, F.slice(taken, 1, F.size(taken) - 1)).otherwise(taken)
+        return F.when(step == "..", up).when(step == ".", taken).otherwise(F.concat(taken, F.array(step)))
+
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute URL that ``target`` means on the page at ``url``."""
+    root, path = F.concat(F.lit("http://"), url_host(url)), url_path(url)
+    own = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(root, _without_dots(own), rest))
+        .when(target.startswith("?"), F.concat(root, path, target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(root, _without_dots(F.concat(folder, own)), rest))
+    )
+
+
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``host, path, rule, decision`` for every different host and path that a rule fits.
 
@@ -62,9 +89,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of addresses that pages declare to be the same, by canonical link or redirect."""
     targets = F.concat(F.regexp_extract_all("html", F.lit(CANONICAL), 1), F.regexp_extract_all("html", F.lit(REFRESH), 1))
     found = pages.where(F.col("html").isNotNull()).select("url", F.explode(targets).alias("target"))
-    root = F.concat(F.lit("http://"), url_host(F.col("url")))
-    absolute = F.when(F.col("target").startswith("/"), F.concat(root, F.col("target"))).otherwise(F.col("target"))
-    return found.select(address(F.col("url")).alias("a"), address(absolute).alias("b"))
+    return found.select(address(F.col("url")).alias("a"), address(resolved(F.col("target"), F.col("url"))).alias("b"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
