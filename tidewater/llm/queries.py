@@ -79,13 +79,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages(spark, data_dir), URL_RULES)
 
 
-def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages into web archives, read these back and sum up each capture."""
+def nested_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into web archives, read these back and store each capture whole."""
     path = new_folder(spark, "archive")
     write_archive(pages(spark, data_dir), path, date="2026-02-02T00:00:00Z")
-    # The reader has measured each whole payload; the summary needs no more of it.
-    captures = assemble_captures(read_archive(spark, path).drop("payload"))
-    return capture_digests(stored(captures.select("record_id", "response", "metadata"), "captures"))
+    return stored(assemble_captures(read_archive(spark, path)), "captures")
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the stored capture of each page."""
+    return capture_digests(nested_captures(spark, data_dir))
 
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
