@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.exact_dedup import exact_groups
+from tidewater.llm.fill_middle import fill_in_middle, restored_text
+from tidewater.llm.hard_negatives import mine_hard_negatives
+from tidewater.llm.language_id import identify_languages, learn_languages
 from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.ngram_join import similar_documents
@@ -20,6 +24,7 @@ from tidewater.llm.warc import assemble_captures, capture_digests, read_archive,
 
 DOCUMENTS_SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 PAGES_SCHEMA = "page_id BIGINT, url STRING, html STRING"
+EMBEDDINGS_SCHEMA = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +104,34 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License texts and notices in all documents, with matched share and place."""
     return scan_licenses(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those with a label."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = learn_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return identify_languages(docs, model, held_out.alias("held_out"))
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents rearranged to fill in their middle, with digests of the text before and after."""
+    rows = fill_in_middle(documents(spark, data_dir), seed=42)
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, on components in steps of 1/256.
+
+    One label in seven is moved on by one, so that close vectors differ in label.
+    A vector with a null or non-finite component takes no part.  Components beyond
+    32 bits are cut to them.
+    """
+    raw = spark.read.schema(EMBEDDINGS_SCHEMA).parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    step = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * 256, F.lit(2.0**31 - 1)), F.lit(-(2.0**31)))).cast("int"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = raw.where(usable).select(F.col("vec_id").alias("id"), moved.alias("label"), step.alias("vector"))
+    return mine_hard_negatives(vectors, F.col("id") % 50 == 0)
