@@ -99,9 +99,11 @@ def tables_equal(actual: pa.Table, expected: pa.Table, rel: float = 1e-9) -> tup
         return False, f"columns differ: {actual.column_names} vs {expected.column_names}"
     if actual.num_rows != expected.num_rows:
         return False, f"row counts differ: {actual.num_rows} vs {expected.num_rows}"
-    floats = any(pa.types.is_floating(c.type) for c in actual.columns + expected.columns)
-    if not floats and actual.num_rows > 50000:
-        return _exact_in_duckdb(actual, expected)
+    if actual.num_rows > 50000:
+        exact = _exact_in_duckdb(actual, expected)
+        floats = any(pa.types.is_floating(c.type) for c in actual.columns + expected.columns)
+        if exact[0] or not floats:
+            return exact
     a = sorted(_rows(actual), key=lambda r: str(_key(r)))
     e = sorted(_rows(expected), key=lambda r: str(_key(r)))
     for i, (ra, re_) in enumerate(zip(a, e)):

@@ -39,6 +39,21 @@ def rising_alerts_model(readings: pd.DataFrame, delay: int = 5, flush: bool = Tr
     )
 
 
+def monitoring_model(readings: pd.DataFrame, delay: int = 5) -> list[tuple]:
+    """Alerts ``(seq, kind, id, temperature)`` of readings taken one after the other."""
+    rows = readings[readings["temperature"].notna()].sort_values("seq")
+    at = dict(zip(rows["seq"], rows["temperature"]))
+    log = [(s, "rising", i, at[s]) for s, i in rising_alerts_model(rows, delay)[["arm_seq", "id"]].itertuples(index=False)]
+    last: dict[str, float] = {}
+    for seq, sensor, t in rows[["seq", "id", "temperature"]].itertuples(index=False):
+        if t < 32.0:
+            log.append((seq, "freezing", sensor, t))
+        if sensor in last and abs(t - last[sensor]) > 10.0:
+            log.append((seq, "jump", sensor, t))
+        last[sensor] = t
+    return sorted(log)
+
+
 def java_string_hash(s: str) -> int:
     data = s.encode("utf-16-be")
     h = 0

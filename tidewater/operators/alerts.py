@@ -82,57 +82,47 @@ def alert_counts_per_sensor(
 
 
 RISING_SCHEMA = "arm_seq BIGINT, id STRING, alert_time BIGINT, message STRING"
-DEADLINE_SCHEMA = f"{RISING_SCHEMA}, open BOOLEAN"
+DEADLINE_SCHEMA = f"{RISING_SCHEMA}, arm_value DOUBLE, open BOOLEAN"
 
 
 def _rising_fold(message_suffix: str, delay: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = None  # (id, segment) being folded; a segment never spans partitions
-        armed = None  # deadline
-        armed_seq = None
-        armed_id = None
-        out_seq, out_id, out_time, out_open = [], [], [], []
+        armed = None  # (seq, id, deadline, value) of the arming row
+        out = []
         for pdf in batches:
-            ids = pdf["id"].to_numpy(dtype=object)
-            segs = pdf["segment"].to_numpy()
-            seqs = pdf["seq"].to_numpy()
-            tss = pdf["timestamp"].to_numpy()
-            rises = pdf["rise"].to_numpy()
-            closing = pdf["closing"].to_numpy()
-            for i in range(len(pdf)):
-                group = (ids[i], segs[i])
-                if group != cur:
+            columns = (pdf[c].to_numpy() for c in ("id", "segment", "seq", "timestamp", "rise", "closing", "shown"))
+            for sensor, segment, seq, ts, rise, closing, value in zip(*columns):
+                if (sensor, segment) != cur:
                     if armed is not None:
-                        # The sensor's last segment ended with the input.
-                        out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed), out_open.append(True)
-                    cur, armed, armed_seq, armed_id = group, None, None, ids[i]
-                ts = tss[i]
-                if armed is not None and armed < ts:
-                    out_seq.append(armed_seq), out_id.append(ids[i]), out_time.append(armed), out_open.append(False)
-                    armed, armed_seq = None, None
-                if closing[i]:
-                    # The fall that starts the next segment disarms what is left.
-                    armed, armed_seq = None, None
-                elif rises[i] and armed is None:
-                    armed, armed_seq = int(ts) + delay, int(seqs[i])
-            if len(out_seq) >= 4096:
-                yield _rising_frame(out_seq, out_id, out_time, out_open, message_suffix)
-                out_seq, out_id, out_time, out_open = [], [], [], []
+                        out.append((*armed, True))  # the sensor's last segment ended with the input
+                    cur, armed = (sensor, segment), None
+                if armed is not None and armed[2] < ts:
+                    out.append((*armed, False))
+                    armed = None
+                if closing:
+                    armed = None  # the fall that starts the next segment disarms what is left
+                elif rise and armed is None:
+                    armed = (int(seq), sensor, int(ts) + delay, value)
+            if len(out) >= 4096:
+                yield _rising_frame(out, message_suffix)
+                out = []
         if armed is not None:
-            out_seq.append(armed_seq), out_id.append(armed_id), out_time.append(armed), out_open.append(True)
-        yield _rising_frame(out_seq, out_id, out_time, out_open, message_suffix)
+            out.append((*armed, True))
+        yield _rising_frame(out, message_suffix)
 
     return fold
 
 
-def _rising_frame(seqs, ids, times, still_open, suffix) -> pd.DataFrame:
-    ids_arr = pd.Series(ids, dtype=object)
+def _rising_frame(fired: list[tuple], suffix: str) -> pd.DataFrame:
+    seqs, ids, times, values, still_open = zip(*fired) if fired else [()] * 5
     return pd.DataFrame(
         {
             "arm_seq": pd.Series(seqs, dtype="int64"),
-            "id": ids_arr,
+            "id": pd.Series(ids, dtype=object),
             "alert_time": pd.Series(times, dtype="int64"),
-            "message": ids_arr.astype(object) + suffix if len(ids) else pd.Series([], dtype=object),
+            "message": pd.Series([i + suffix for i in ids], dtype=object),
+            "arm_value": pd.Series(values, dtype="float64"),
             "open": pd.Series(still_open, dtype="bool"),
         }
     )
@@ -155,7 +145,8 @@ def rising_deadlines(
     Per key in ``order``: a rise arms a deadline ``t + delay`` when none is
     armed; a fall, or a previous value of 0.0, disarms; an equal value changes
     nothing; before each row a deadline strictly earlier than the row's time
-    fires.  ``open`` marks deadlines still armed at the end of the input.
+    fires.  ``open`` marks deadlines still armed at the end of the input, and
+    ``arm_value`` is the value that armed one.
 
     A fall always clears the state, so each key's rows split into segments
     that start at a fall and can be folded independently.  Each fall is also
@@ -165,12 +156,18 @@ def rising_deadlines(
     pass over each partition, so a hot key is spread over many tasks and no
     group is ever held in memory whole.
     """
-    kept = kept_values(df.select(order, key, time_col, value_col), value_col)
-    prev = with_previous(kept, key, order, value_col, "_prev", initial=0.0)
-    v, p = F.col(value_col), F.col("_prev")
+    kept = kept_values(df.select(order, key, time_col, value_col, F.col(value_col).alias("shown")), value_col)
+    return deadlines_of(with_previous(kept, key, order, value_col), delay, key, order, time_col, value_col)
+
+
+def deadlines_of(
+    df: DataFrame, delay: int, key: str = "id", order: str = "seq", time_col: str = "timestamp", value_col: str = "temperature"
+) -> DataFrame:
+    """``rising_deadlines`` of kept rows that know their ``prev_temperature``; ``shown`` is given as the arming value."""
+    v, p = F.col(value_col), F.coalesce(F.col("prev_temperature"), F.lit(0.0))
     cancel = (v < p) | (p == F.lit(0.0))
     rise = (v > p) & (p != F.lit(0.0))
-    marked = prev.withColumn("_cancel", cancel.cast("int")).withColumn("rise", rise)
+    marked = df.withColumn("_cancel", cancel.cast("int")).withColumn("rise", rise)
     seg = running(marked, [key], [order], [Agg("segment", "sum", F.col("_cancel"))], inclusive=True)
     # Every row once in its own segment; every fall after a key's first row
     # once more, as the closing row of the previous segment.
@@ -178,8 +175,8 @@ def rising_deadlines(
         (F.col("_cancel") == 1) & (F.col("segment") > 1),
         F.array(F.lit(False), F.lit(True)),
     ).otherwise(F.array(F.lit(False)))
-    ready = seg.select(order, key, time_col, "rise", "segment", F.explode(copies).alias("closing")).select(
-        order, key, time_col, "rise", "closing",
+    ready = seg.select(order, key, time_col, "rise", "segment", "shown", F.explode(copies).alias("closing")).select(
+        order, key, time_col, "rise", "closing", "shown",
         F.when(F.col("closing"), F.col("segment") - 1).otherwise(F.col("segment")).alias("segment"),
     )
     fold = _rising_fold(RISING_MESSAGE_SUFFIX, int(delay))
@@ -189,4 +186,4 @@ def rising_deadlines(
 
 def rising_alerts(df: DataFrame, delay: int = 5, key: str = "id", order: str = "seq", time_col: str = "timestamp", value_col: str = "temperature") -> DataFrame:
     """``rising_deadlines`` where the end of the input fires what is still armed."""
-    return rising_deadlines(df, delay, key, order, time_col, value_col).drop("open")
+    return rising_deadlines(df, delay, key, order, time_col, value_col).drop("open", "arm_value")

@@ -11,6 +11,8 @@ per pane, turns each pane into a +count / -count step at the first and past
 the last window end that contains it, runs a per-key sum over the steps, and
 only then expands each constant stretch to its window ends.  The work after
 the pane count is proportional to the output, whatever the overlap ratio.
+``sliding_distinct`` does the same with the stretches in which a value is
+present, and ``sliding_range`` joins two running extremes per window.
 """
 
 from __future__ import annotations
@@ -84,33 +86,54 @@ def sliding_min(
     )
 
 
-def sliding_counts(df: DataFrame, key: str, time_col: str, size: int, slide: int) -> DataFrame:
-    """Rows per key per sliding window, as ``(key, window_end, cnt)`` in epoch seconds.
+def sliding_range(df: DataFrame, key: str, time_col: str, value_col: str, size: int, slide: int) -> DataFrame:
+    """Least and greatest non-null, non-NaN value per key per sliding window, for any overlap.
 
-    Window ends are the multiples of ``slide``; window ``e`` holds the rows
-    with ``e - size <= t < e``.  Exact for any ``size`` and ``slide``.
+    Gives ``(key, window_start, low, high)`` in epoch seconds.  Time is cut into
+    blocks as long as a window, so a window is the end of one block and the
+    beginning of the next: its extremes are those running backwards from the
+    block's end and those running forwards from the next one's beginning.  Each
+    value is looked at twice, not once per window.  A task holds one block of a
+    key at a time, at most ``size / gcd(size, slide)`` panes.
     """
     g = gcd(size, slide)
-    panes = df.groupBy(key, F.floor(F.col(time_col) / F.lit(g)).cast("long").alias("_q")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    q = F.col("_q")
-    lo = (q + 1) * F.lit(g)  # first end strictly after every row of the pane
-    hi = q * F.lit(g) + F.lit(size)  # last end still holding the pane
-    first_end = floor_to(lo + F.lit(slide - 1), slide)
-    last_end = floor_to(hi, slide)
-    steps = panes.where(first_end <= last_end).select(
-        key,
-        F.inline(
-            F.array(
-                F.struct(first_end.alias("_e"), F.col("_c").alias("_d")),
-                F.struct((last_end + F.lit(slide)).alias("_e"), (-F.col("_c")).alias("_d")),
-            )
-        ),
-    )
-    # Steps of one key are at most two per distinct pane, a number bounded by
-    # the time span over the pane width, not by the data volume; hashing them
-    # by key lets the step sum and the per-key window share one exchange.
+    v = F.col(value_col)
+    kept = df.select(key, time_col, value_col).where(v.isNotNull() & ~F.isnan(v))
+    panes = kept.groupBy(key, floor_to(F.col(time_col), g).alias("_p")).agg(F.min(v).alias("low"), F.max(v).alias("high"))
+    p, block = F.col("_p"), F.col("_block")
+    # A pane serves the windows that start in its own block, and those that start in the block before.
+    own = floor_to(p, size)
+    sides = F.array(F.struct(own.alias("_block"), F.lit(True).alias("_ending")), F.struct((own - size).alias("_block"), F.lit(False).alias("_ending")))
+    placed = panes.select(key, "_p", "low", "high", F.inline(sides)).repartition(key, "_block")
+
+    # Backwards through the own block, forwards through the other.
+    order = Window.partitionBy(key, "_block", "_ending").orderBy(F.when(F.col("_ending"), -p).otherwise(p))
+    so_far, following = order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.lead("_p").over(order)
+    # First and last start of the windows for which this pane is the last one that counts.
+    first = F.when(F.col("_ending"), F.coalesce(following + g, block)).otherwise(p - size + g)
+    last = F.when(F.col("_ending"), p).otherwise(F.coalesce(following - size, block + size - g))
+    both = placed.select(
+        key, "_block", F.min("low").over(so_far).alias("low"), F.max("high").over(so_far).alias("high"),
+        floor_to(first + slide - 1, slide).alias("_first"), last.alias("_last"),
+    ).where("_first <= _last")
+    starts = F.explode(F.sequence("_first", "_last", F.lit(slide).cast("long"))).alias("window_start")
+    # Grouping by the block too keeps every window where its rows already are.
+    whole = both.select(key, "_block", "low", "high", starts).groupBy(key, "_block", "window_start")
+    return whole.agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("_block")
+
+
+def _window_ends(t: Column, size: int, slide: int, width: int = 1) -> tuple[Column, Column]:
+    """First and last end of the windows that hold the ``width`` seconds from ``t`` on."""
+    return floor_to(t + F.lit(width + slide - 1), slide), floor_to(t + F.lit(size), slide)
+
+
+def _levels(steps: DataFrame, key: str, slide: int) -> DataFrame:
+    """Running sum of ``(key, _e, _d)`` steps, at every window end where it is positive.
+
+    Steps of one key are at most two per distinct pane, a number bounded by the
+    time span over the pane width, not by the data volume; hashing them by key
+    lets the step sum and the per-key window share one exchange.
+    """
     changes = steps.repartition(key).groupBy(key, "_e").agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy(key).orderBy("_e")
     levels = changes.select(
@@ -123,6 +146,52 @@ def sliding_counts(df: DataFrame, key: str, time_col: str, size: int, slide: int
     return levels.select(key, F.explode(ends).alias("window_end"), F.col("cnt").cast("bigint").alias("cnt"))
 
 
+def _up_and_down(first: Column, after: Column, n: Column) -> Column:
+    """``n`` more from the end ``first`` on, and ``n`` fewer from ``after`` on."""
+    return F.inline(F.array(F.struct(first.alias("_e"), n.alias("_d")), F.struct(after.alias("_e"), (-n).alias("_d"))))
+
+
+def pane_counts(df: DataFrame, key: str, time_col: str, size: int, slide: int) -> DataFrame:
+    """Rows per key and pane, ``(key, pane, n)``: what ``sliding_counts`` needs to know of the rows.
+
+    ``pane`` is the pane's first second.  Counts of parts of a table can be put together.
+    """
+    return df.groupBy(key, floor_to(F.col(time_col), gcd(size, slide)).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def counts_from_panes(panes: DataFrame, key: str, size: int, slide: int) -> DataFrame:
+    """``sliding_counts`` of the rows behind ``pane_counts``."""
+    first, last = _window_ends(F.col("pane"), size, slide, gcd(size, slide))
+    steps = panes.where(first <= last).select(key, _up_and_down(first, last + F.lit(slide), F.col("n")))
+    return _levels(steps, key, slide)
+
+
+def sliding_counts(df: DataFrame, key: str, time_col: str, size: int, slide: int) -> DataFrame:
+    """Rows per key per sliding window, as ``(key, window_end, cnt)`` in epoch seconds.
+
+    Window ends are the multiples of ``slide``; window ``e`` holds the rows
+    with ``e - size <= t < e``.  Exact for any ``size`` and ``slide``.
+    """
+    return counts_from_panes(pane_counts(df, key, time_col, size, slide), key, size, slide)
+
+
+def sliding_distinct(df: DataFrame, key: str, value_col: str, time_col: str, size: int, slide: int) -> DataFrame:
+    """Different non-null values per key per sliding window, as ``(key, window_end, cnt)``; exact.
+
+    An appearance of a value counts until the windows that hold its next one
+    begin, so no window counts it twice.  Appearances are ordered per key and
+    value; a busy key is split by its values.
+    """
+    seen = df.select(key, value_col, time_col).where(F.col(value_col).isNotNull())
+    # One appearance of each value per pane is enough.
+    panes = seen.groupBy(key, value_col, floor_to(F.col(time_col), gcd(size, slide)).alias("_p")).agg(F.count(F.lit(1)))
+    first, last = _window_ends(F.col("_p"), size, slide, gcd(size, slide))
+    spans = panes.select(key, value_col, first.alias("_first"), (last + F.lit(slide)).alias("_after")).where("_first < _after")
+    following = F.lead("_first").over(Window.partitionBy(key, value_col).orderBy("_first", "_after"))
+    cut = spans.select(key, "_first", F.least("_after", following).alias("_after")).where("_first < _after")
+    return _levels(cut.select(key, _up_and_down(F.col("_first"), F.col("_after"), F.lit(1).cast("long"))), key, slide)
+
+
 def top_n_per_window(
     counts: DataFrame, window_col: str, key: str, n: int, count_col: str = "cnt"
 ) -> DataFrame:

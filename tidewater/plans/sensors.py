@@ -161,6 +161,21 @@ GROUP BY ALL
 SLIDING_MIN_TEMPERATURE_SQL = _sliding_min_sql("readings")
 
 
+def sliding_temperature_range(spark: SparkSession, data_dir: str, size: int = 3600, slide: int = 5) -> DataFrame:
+    """Lowest and highest temperature per sensor in ``size``-second windows starting every ``slide`` seconds."""
+    found = windows.sliding_range(_readings(spark, data_dir), "id", "timestamp", "temperature", size, slide)
+    end = windows.to_ts(F.col("window_start") + F.lit(size)).alias("window_end")
+    return found.select("id", end, F.col("low").alias("min_temp"), F.col("high").alias("max_temp"))
+
+
+SLIDING_TEMPERATURE_RANGE_SQL = """
+SELECT id, make_timestamp((s * 5 + 3600) * 1000000) AS window_end, min(temperature) AS min_temp, max(temperature) AS max_temp
+FROM (SELECT id, temperature, timestamp // 5 - k AS s FROM readings, unnest(range(0, 720)) AS t(k)
+      WHERE temperature IS NOT NULL AND NOT isnan(temperature))
+GROUP BY id, s
+"""
+
+
 def sensor_window_stats(spark: SparkSession, data_dir: str, size: int = 60) -> DataFrame:
     """Per sensor and one-minute window: readings, valid values, min, max and mean."""
     r = _readings(spark, data_dir)
@@ -560,6 +575,7 @@ JOBS = (
     "sliding_min_periodic_watermark",
     "sliding_min_punctuated_watermark",
     "sliding_min_temperature",
+    "sliding_temperature_range",
     "temperature_split_select",
     "top2_temperatures",
     "top2_temperatures_changelog",
