@@ -182,15 +182,39 @@ def top2_changelog(df: DataFrame, key: str = "id", order: str = "seq", value_col
     )
 
 
-# Values are summed as whole multiples of 1 / UNITS, which no order of additions rounds.
-UNITS = 1e12
+# A value is taken apart into whole multiples of 10^12, 10^-12 and 10^-36, so that no order of
+# additions rounds.  Larger values than this, infinities and NaN are summed as they are.
+PART_DIGITS = (-12, 12, 36)
+LARGEST_PART = 1e37
 
 
-def _exact_mean(units: Column, others: Column, n: Column) -> Column:
-    mean = (F.coalesce(units, F.lit(0).cast("decimal(38,0)")) / n).cast("double") / F.lit(UNITS)
+def _scaled(c: Column, digits: int) -> Column:
+    return c * F.lit(10.0**digits) if digits > 0 else c / F.lit(10.0**-digits)
+
+
+def whole_parts(v: Column) -> list[Column]:
+    """How many of each unit of ``PART_DIGITS`` a value has; null for none."""
+    parts, rest = [], F.when(F.abs(v) < F.lit(LARGEST_PART), v)
+    for digits in PART_DIGITS:
+        count = F.rint(_scaled(rest, digits))
+        parts.append(F.when(count != 0, count.cast("decimal(26,0)")))
+        rest = rest - _scaled(count, -digits)
+    return parts
+
+
+def _mean(parts: list[Column], others: Column, n: Column) -> Column:
+    """Mean of ``n`` values from the sums of their parts."""
+    zero = F.lit(0).cast("decimal(38,0)")
+    shares = [_scaled((F.coalesce(part, zero) / n).cast("double"), -digits) for part, digits in zip(parts, PART_DIGITS)]
+    mean = shares[0] + shares[1] + shares[2]
     return F.when(others.isNull(), mean).otherwise(mean + others / n)
 
 
+def _plus(total: Column, more: Column) -> Column:
+    """Sum of two columns, either of which may be null for nothing."""
+    return F.when(total.isNull(), more).when(more.isNull(), total).otherwise(total + more)
+
+
 def average_changelog(
     df: DataFrame, key: str = "id", order: str = "seq", value_col: str = "temperature", out_col: str = "avg_temp"
 ) -> DataFrame:
@@ -199,25 +223,20 @@ def average_changelog(
     The first kept row of a key adds its mean; a later row whose mean differs
     from the previous one retracts the old mean and adds the new one, both
     under the row's ``seq``.  An unchanged mean (NaN after NaN included) emits
-    nothing.  Values are taken to twelve decimal places and summed exactly, so a
-    constant value gives one mean and each retraction equals the mean added
-    before it.  Values from 10^12 up, infinities and NaN are summed as doubles.
+    nothing.  Values are summed exactly, see ``PART_DIGITS``, so a constant
+    value gives one mean and each retraction equals the mean added before it.
     """
     v = F.col(value_col)
     kept = df.select(order, key, value_col).where(v.isNotNull())
-    small = F.abs(v) < F.lit(1e12)
-    units, others = F.when(small, (v * F.lit(UNITS)).cast("decimal(25,0)")), F.when(~small, v)
-    sc = running(
-        kept,
-        [key],
-        [order],
-        [Agg("_units", "sum", units), Agg("_others", "sum", others), Agg("_n", "count", v)],
-        inclusive=False,
-    )
-    all_units = F.coalesce(F.col("_units"), F.lit(0)) + F.coalesce(units, F.lit(0))
-    all_others = F.when(F.col("_others").isNull(), others).when(others.isNull(), F.col("_others")).otherwise(F.col("_others") + others)
-    sc = sc.withColumn("_new", _exact_mean(all_units, all_others, F.col("_n") + 1)).withColumn(
-        "_old", F.when(F.col("_n") > 0, _exact_mean(F.col("_units"), F.col("_others"), F.col("_n")))
+    values = {f"_part{i}": part for i, part in enumerate(whole_parts(v))} | {"_others": F.when(~(F.abs(v) < F.lit(LARGEST_PART)), v)}
+    # Taken apart once, before the scan reads the parts twice.
+    apart = kept.select("*", *[part.alias(f"{name}_own") for name, part in values.items()])
+    sums = [Agg(name, "sum", F.col(f"{name}_own")) for name in values]
+    sc = running(apart, [key], [order], [*sums, Agg("_n", "count", v)], inclusive=False)
+    before = [F.col(name) for name in values]
+    now = [_plus(F.col(name), F.col(f"{name}_own")) for name in values]
+    sc = sc.withColumn("_new", _mean(now[:-1], now[-1], F.col("_n") + 1)).withColumn(
+        "_old", F.when(F.col("_n") > 0, _mean(before[:-1], before[-1], F.col("_n")))
     )
     changed = sc.where(F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.col("_new")))
     events = F.when(

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidewater.operators.running import UNITS
+from tidewater.operators.running import LARGEST_PART, PART_DIGITS
 
 JUMP_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
 RATE_SCHEMA = "seq BIGINT, item_id INT, rate DOUBLE"
@@ -188,13 +188,24 @@ class RisingAlertProcessor(StatefulProcessor):
 CHANGELOG_SCHEMA = "seq BIGINT, is_add BOOLEAN, id STRING, avg_temp DOUBLE, avg_is_nan BOOLEAN"
 
 
+def _units(value: float) -> int:
+    """A value in whole multiples of the smallest unit of ``PART_DIGITS``, taken apart unit by unit."""
+    total, smallest = 0, PART_DIGITS[-1]
+    for digits in PART_DIGITS:
+        scale = 10.0 ** abs(digits)
+        count = round(value * scale if digits > 0 else value / scale)
+        total += count * 10 ** (smallest - digits)
+        value -= count / scale if digits > 0 else count * scale
+    return total
+
+
 class MeanChangelogProcessor(StatefulProcessor):
     """Retract / add changelog of a per-key running mean.
 
     State per key: the running sum and count.  The first value of a key adds
     its mean; a value that changes the mean retracts the old mean and adds the
     new one; an unchanged mean (NaN after NaN included) emits nothing.  Sums are
-    exact as in the batch job: whole multiples of 1 / ``UNITS``, kept as text.
+    exact as in the batch job: whole multiples of its smallest unit, kept as text.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -206,12 +217,13 @@ class MeanChangelogProcessor(StatefulProcessor):
             return
         units0, others0, n0 = self.acc.get() if self.acc.exists() else ("0", 0.0, 0)
         vals = pdf["temperature"].to_numpy(dtype="float64")
-        small = np.abs(vals) < 1e12
-        units = int(units0) + np.cumsum([int(u) for u in np.rint(np.where(small, vals, 0.0) * UNITS)], dtype=object)
+        small = np.abs(vals) < LARGEST_PART
+        units = int(units0) + np.cumsum([_units(v) for v in np.where(small, vals, 0.0).tolist()], dtype=object)
         others = others0 + np.cumsum(np.where(small, 0.0, vals))
         counts = n0 + np.arange(1, len(vals) + 1)
-        new = np.array([u / int(n) for u, n in zip(units, counts)]) / UNITS + others / counts
-        old = np.concatenate([[int(units0) / n0 / UNITS + others0 / n0 if n0 else np.nan], new[:-1]])
+        whole = 10 ** PART_DIGITS[-1]
+        new = np.array([u / (n * whole) for u, n in zip(units, counts.tolist())]) + others / counts
+        old = np.concatenate([[int(units0) / (n0 * whole) + others0 / n0 if n0 else np.nan], new[:-1]])
         first = counts == 1
         same = (old == new) | (np.isnan(old) & np.isnan(new))
         changed = ~first & ~same
