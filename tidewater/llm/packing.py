@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.numbering import number_rows
 from tidewater.llm.storage import stored
 from tidewater.llm.words import byte_slices, split_words
@@ -28,7 +29,9 @@ END_ID = 1
 # Stands between words encoded together; as a word of its own it is one token.
 MARK = "\x01"
 # Different words repeat more in larger slices, so fewer are encoded.
-TOKEN_SLICE_BYTES = 12 << 20
+TOKEN_SLICE_BYTES = 24 << 20
+# Words encoded at a time.
+ENCODED_WORDS = 8_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -116,9 +119,12 @@ def _word_ids(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     apart = {i: tokenizer.encode(plain[i], add_special_tokens=False).ids for i in odd.tolist()}
     for i in apart:
         plain[i] = ""
-    joined = [f" {MARK} ".join(plain[i : i + 500]) + f" {MARK}" for i in range(0, len(plain), 500)]
-    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-    flat = np.concatenate([np.zeros(0, np.uint32), *ids])
+    ids = [np.zeros(0, np.uint32)]
+    for i in range(0, len(plain), ENCODED_WORDS):  # what the tokenizer returns takes far more memory than the ids
+        part = plain[i : i + ENCODED_WORDS]
+        joined = [f" {MARK} ".join(part[j : j + 500]) + f" {MARK}" for j in range(0, len(part), 500)]
+        ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+    flat = np.concatenate(ids)
     marks = flat == mark[0]
     ends = np.flatnonzero(marks) - np.arange(marks.sum())
     flat, starts = flat[~marks], np.concatenate([[0], ends])
@@ -128,31 +134,32 @@ def _word_ids(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return flat, starts
 
 
-def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, end to end, and where each text's begin.
+def token_ids(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
+    """Token ids of each text.
 
     The tokenizer drops white space and never joins words, so every different
     word is encoded once.
     """
     table = split_words(texts)
     ids, starts = _word_ids(table.vocabulary, tokenizer)
-    sizes = np.diff(starts)[table.codes]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    source = np.repeat(starts[table.codes] - ends[:-1], sizes) + np.arange(ends[-1])
-    return ids[source], ends[table.starts]
+    for a, b in zip(table.starts[:-1].tolist(), table.starts[1:].tolist()):
+        own = table.codes[a:b]
+        sizes = starts[own + 1] - starts[own]
+        ends = np.cumsum(sizes)
+        yield ids[np.repeat(starts[own] - ends + sizes, sizes) + np.arange(ends[-1] if b > a else 0)]
 
 
 def cut_documents(documents: DataFrame, definition: str, window: int) -> DataFrame:
     """Tokenize whole texts and cut them into full windows and a rest, see ``PIECES``."""
 
+    @lean
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
             for part in byte_slices(batch, "text", TOKEN_SLICE_BYTES):
-                ids, starts = token_ids(part.column("text"), tokenizer)
                 rows = []
-                for doc, a, b in zip(part.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
-                    own = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")
+                for doc, ids in zip(part.column("doc_id").to_pylist(), token_ids(part.column("text"), tokenizer)):
+                    own = np.append(ids, np.uint32(END_ID)).astype("<u4")
                     rows += [(doc, s, min(window, len(own) - s), zlib.crc32(own[s : s + window]), len(own)) for s in range(0, len(own), window)]
                 columns = list(zip(*rows)) or [[]] * 5
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
@@ -177,6 +184,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     spread = 1 << 48  # above any count of pieces
     run_keys = runs[:, 0] * spread + runs[:, 1]
 
+    @lean
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
