@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.shingles import repeats, window_hashes
 from tidewater.llm.words import WordTable, byte_slices, mix64, split_words
 
@@ -163,6 +164,7 @@ def clean_documents(documents: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, follows the text.
     """
 
+    @lean
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
