@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.hashing import register_scaled_hash, scaled_string_hash
-from tidewater.operators import alerts, ranking, routing, running, udfs, watermarks, windows
+from tidewater.operators import alerts, ranking, routing, running, table_aggregates, udfs, watermarks, windows
 from tidewater.sources.tables import READINGS_SCHEMA, read_table, table_path
 
 
@@ -326,6 +326,21 @@ SELECT id, CAST(rank AS INTEGER) AS rank, temp FROM (
 """
 
 
+def sensor_temperature_quantiles(spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
+    """Each sensor's usual temperature range, by a table aggregate, with one sensor that holds a third of the readings."""
+    readings = read_table(spark, data_dir, "skewed_readings")
+    return table_aggregates.table_aggregate(readings, "id", "temperature", table_aggregates.Quantiles(percents), "percent INT, temp DOUBLE")
+
+
+SENSOR_TEMPERATURE_QUANTILES_SQL = """
+WITH r AS (SELECT id, temperature, count(*) OVER (PARTITION BY id) AS n,
+                  count(*) OVER (PARTITION BY id ORDER BY temperature RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+           FROM skewed_readings WHERE temperature IS NOT NULL AND NOT isnan(temperature))
+SELECT id, percent, min(temperature) AS temp FROM r, unnest([1, 5, 25, 50, 75, 95, 99]) AS t(percent)
+WHERE upto * 100 >= percent * n GROUP BY id, percent
+"""
+
+
 def top2_temperatures_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's two highest temperatures as an updating result: old ranks retracted, new ones added."""
     return running.top2_changelog(_readings(spark, data_dir))
@@ -570,6 +585,7 @@ JOBS = (
     "sensor_id_hash",
     "sensor_id_split",
     "sensor_window_stats",
+    "sensor_temperature_quantiles",
     "skewed_jump_alerts",
     "sliding_min_late_drop",
     "sliding_min_periodic_watermark",
