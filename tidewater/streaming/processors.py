@@ -20,7 +20,6 @@ from tidewater.operators.running import LARGEST_PART, PART_DIGITS
 JUMP_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
 RATE_SCHEMA = "seq BIGINT, item_id INT, rate DOUBLE"
 WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
-FILE_WORD_SCHEMA = "file_name STRING, line_no INT, pos INT, word STRING, cnt BIGINT"
 
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
