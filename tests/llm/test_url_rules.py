@@ -8,6 +8,7 @@ PAGES = "page_id long, url string, html string"
 TARGETS = {
     "https://other.test/x": "other.test/x", "//other.test/x": "other.test/x", "/x/../y?q=/../": "h.test/y?q=/../", "?id=3": "h.test/a/b?id=3",
     "next.html": "h.test/a/next.html", "./next.html#top": "h.test/a/next.html", "../up/": "h.test/up/", "../../..": "h.test/", "go?to=http://z.test/": "h.test/a/go?to=http://z.test/",
+    "?a=1&amp;b=2&#38;c&#x3D;3": "h.test/a/b?a=1&b=2&c=3", "&#x2F;x?&amp;amp;": "h.test/x?&amp;",
     "#top": "h.test/a/b?old", "mailto:me": None,
 }
 

@@ -21,6 +21,9 @@ from tidewater.llm.storage import stored
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+# Character references that addresses in attributes are written with; the ampersand comes last.
+REFERENCES = [("/", r"&(?:sol|#0*47|#[xX]0*2[fF]);"), (":", r"&(?:colon|#0*58|#[xX]0*3[aA]);"), ("=", r"&(?:equals|#0*61|#[xX]0*3[dD]);"), ("&", r"&(?:amp|AMP|#0*38|#[xX]0*26);")]
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -85,10 +88,17 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def unescaped(link: Column) -> Column:
+    """The link with its character references replaced."""
+    for character, reference in REFERENCES:
+        link = F.regexp_replace(link, reference, character)
+    return link
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of addresses that pages declare to be the same, by canonical link or redirect."""
     targets = F.concat(F.regexp_extract_all("html", F.lit(CANONICAL), 1), F.regexp_extract_all("html", F.lit(REFRESH), 1))
-    found = pages.where(F.col("html").isNotNull()).select("url", F.explode(targets).alias("target"))
+    found = pages.where(F.col("html").isNotNull()).select("url", F.explode(targets).alias("link")).withColumn("target", unescaped(F.col("link")))
     return found.select(address(F.col("url")).alias("a"), address(resolved(F.col("target"), F.col("url"))).alias("b"))
 
 
