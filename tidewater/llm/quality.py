@@ -29,6 +29,12 @@ LONG_LINE = 10
 BOILERPLATE = (
     "cookie policy", "accept cookies", "use cookies", "privacy policy", "terms of use", "terms of service",
     "all rights reserved", "enable javascript", "sign in", "log in", "subscribe to", "click here", "share this", "lorem ipsum",
+    "verwendet cookies", "verwenden cookies", "cookies akzeptieren", "datenschutzerklärung", "nutzungsbedingungen", "alle rechte vorbehalten",
+    "newsletter abonnieren", "hier klicken", "jetzt anmelden",
+    "utilise des cookies", "utilisons des cookies", "accepter les cookies", "politique de confidentialité", "conditions d'utilisation",
+    "tous droits réservés", "cliquez ici", "se connecter", "abonnez-vous",
+    "utiliza cookies", "utilizamos cookies", "aceptar cookies", "aceptar las cookies", "política de privacidad", "términos de uso",
+    "todos los derechos reservados", "haga clic aquí", "haz clic aquí", "iniciar sesión",
 )
 MOST_BOILERPLATE_WORDS = 30
 # Whole words only: "design in" doesn't hold "sign in".
@@ -161,7 +167,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 def clean_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines; other columns stay as they are.
 
-    ``n_chars``, where there is one, follows the text.
+    ``n_chars``, where there is one, follows the text.  Null and empty texts
+    have no words and go.
     """
 
     @lean
