@@ -10,7 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, mixing, packing, quality, sharding, url_rules, warc
+from tidewater.llm import exact_dedup, mixing, ngram_join, packing, quality, sharding, url_rules, warc
 from tidewater.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, content string"
@@ -132,3 +132,16 @@ def test_mixed_documents_without_ids_stay(spark):
     docs = spark.createDataFrame([(None, "a b c", "s"), (1, "d e f", "s"), (1, "d e f", "s")], "doc_id long, text string, source string")
     mix = mixing.mix_sources(docs, share=2.0)
     assert sorted(r["text"] for r in mixing.repeat_documents(docs, mix).collect()) == ["a b c"] * 2 + ["d e f"] * 4
+
+
+def test_columns_named_like_inner_ones(spark):
+    names = ["dropped", "mixed_copies", "mixed_copy", "mixed_id", "time", "copies", "hash", "best", "component_id", "a.b"]
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, t, "s", *names) for i, t in enumerate([text, text, f"{text} more", "other words here", None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    for kept, ids in [
+        (ngram_join.keep_one_of_similar(docs), [0, 3, 4, 5]), (exact_dedup.drop_exact_copies(docs, "doc_id", "text"), [0, 2, 3, 4]),
+        (mixing.repeat_documents(docs, mixing.mix_sources(docs, share=2.0)), [0, 0, 1, 1, 2, 2, 3, 3]),
+    ]:
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == [rows[i] for i in ids]

@@ -45,8 +45,11 @@ def exact_groups(
 
 
 def drop_exact_copies(df: DataFrame, id_column: str, text_column: str, keep_largest: bool = False) -> DataFrame:
-    """One whole row for each different text: that with the smallest (or largest) id."""
+    """One whole row for each different text: that with the smallest (or largest) id.
+
+    A null text counts as empty, so one row without text stays.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    whole = F.struct(F.col(id_column).alias("id"), F.struct(*[F.col(c) for c in df.columns]).alias("whole"))
+    whole = F.struct(F.col(id_column).alias("id"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("whole"))
     best = F.max(whole) if keep_largest else F.min(whole)
     return df.groupBy(content_hash(text).alias("hash"), text.alias("content")).agg(best.alias("best")).select("best.whole.*")

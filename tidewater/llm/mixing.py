@@ -146,7 +146,8 @@ def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     Rows that repeat an id are taken alike; those without an id count as repeating one.
     """
-    copies = mix.select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies")).where("copies > 0").dropDuplicates(["mixed_id"])
+    taken = mix.where("copies > 0").dropDuplicates(["doc_id"])
+    times = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+    copies = taken.select(F.col("doc_id").alias("mixed_id"), times.alias("time"))
     repeated = documents.join(copies, documents["doc_id"].eqNullSafe(copies["mixed_id"]))
-    times = F.explode(F.array_repeat(F.lit(1), F.col("mixed_copies").cast("int")))
-    return repeated.select(*[documents[c] for c in documents.columns], times.alias("mixed_copy")).drop("mixed_copy")
+    return repeated.select(*[documents[f"`{c}`"] for c in documents.columns])

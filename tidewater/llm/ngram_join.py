@@ -261,6 +261,10 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
 
 def keep_one_of_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are similar to one with a smaller id."""
+    """The documents without those that are similar to one with a smaller id.
+
+    Null and empty texts are similar to none, and rows that repeat an id share
+    its verdict, so all of these stay.
+    """
     similar = similar_documents(documents, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("dropped"))
-    return documents.join(similar, F.col("doc_id") == F.col("dropped"), "left_anti")
+    return documents.join(similar, documents["doc_id"] == similar["dropped"], "left_anti")
