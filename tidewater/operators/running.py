@@ -113,24 +113,26 @@ def first_occurrences(df: DataFrame, keys: list[str], order: str = "seq") -> Dat
     return out.select(*cols)
 
 
+def action_counts(df: DataFrame, *others: str) -> DataFrame:
+    """``shows`` and ``clicks`` that each valid action adds to its item, after the columns ``others``."""
+    counts = [(F.col("action") == kind).cast("long").alias(f"{kind}s") for kind in ("show", "click")]
+    return valid_actions(df.select(*others, "action")).select(*others, *counts)
+
+
 def running_click_rate(df: DataFrame, key: str = "item_id", order: str = "seq") -> DataFrame:
     """Clicks so far divided by shows so far, after each valid action of an item.
 
     Rows before the item's first show give no output, but their clicks still
     count later.  Nothing is de-duplicated, so the rate may exceed 1.
     """
-    acts = valid_actions(df.select(order, key, "action"))
-    out = running(
-        acts,
-        [key],
-        [order],
-        [
-            Agg("_shows", "sum", (F.col("action") == "show").cast("long")),
-            Agg("_clicks", "sum", (F.col("action") == "click").cast("long")),
-        ],
-    )
+    return click_rates_of(action_counts(df, order, key), key=key, order=order)
+
+
+def click_rates_of(counts: DataFrame, *others: str, key: str = "item_id", order: str = "seq") -> DataFrame:
+    """Rate so far at each row of ``shows`` and ``clicks``, beside the columns ``others``; none before the first show."""
+    out = running(counts, [key], [order], [Agg("_shows", "sum", F.col("shows")), Agg("_clicks", "sum", F.col("clicks"))])
     return out.where(F.col("_shows") > 0).select(
-        order, key, (F.col("_clicks").cast("double") / F.col("_shows").cast("double")).alias("rate")
+        order, key, (F.col("_clicks").cast("double") / F.col("_shows").cast("double")).alias("rate"), *others
     )
 
 

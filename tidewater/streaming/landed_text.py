@@ -1,4 +1,4 @@
-"""Running word counts over text files of any size landing in a folder.
+"""Running word counts over streams of lines, and over text files of any size landing in a folder.
 
 Spark cuts a large file into blocks for many tasks, which know only the byte
 where their block starts.  The lines of every block are counted first; sums over
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.strings import whitespace_tokens
 from tidewater.operators.scan import Agg, running
+from tidewater.operators.words import line_tokens
 from tidewater.streaming.carried import carrying_batch_writer
 from tidewater.streaming.jobs import run_available
 
 TOTALS_SCHEMA = "word STRING, cnt BIGINT"
+LINE_TOTALS_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
 
 
 def landed_lines(spark: SparkSession, folder: str, named: bool = False) -> DataFrame:
@@ -77,6 +79,22 @@ def word_count_batch_writer(output: str, carried: str):
     return carrying_batch_writer(step, carry, output, carried, TOTALS_SCHEMA)
 
 
+def line_word_count_batch_writer(output: str, carried: str):
+    """Running counts of each batch of lines with rising ``line_id``: ``line_id, pos, word, cnt``."""
+
+    def step(new: DataFrame, before: DataFrame) -> DataFrame:
+        tokens = line_tokens(new, whitespace_tokens).withColumnRenamed("token", "word").withColumns({"n": F.lit(1).cast("long"), "carried": F.lit(False)})
+        rows = tokens.unionByName(before.withColumnRenamed("cnt", "n").withColumn("carried", F.lit(True)))
+        counted = running(rows, ["word"], ["line_id", "pos"], [Agg("cnt", "sum", F.col("n"))])
+        return counted.where(~F.col("carried")).select("line_id", "pos", "word", "cnt")
+
+    def carry(new: DataFrame, before: DataFrame, written: DataFrame) -> DataFrame:
+        last = F.max(F.struct("line_id", "pos", "cnt")).alias("last")
+        return before.unionByName(written).groupBy("word").agg(last).select("last.line_id", "last.pos", "word", "last.cnt")
+
+    return carrying_batch_writer(step, carry, output, carried, LINE_TOTALS_SCHEMA)
+
+
 def run_landed_word_count(lines: DataFrame, output: str, checkpoint: str) -> None:
     """One run over the ``landed_lines`` that came since the last run, which continues its counts.
 

@@ -1,7 +1,7 @@
 """Stateful processors for keyed running jobs on streams.
 
-Each processor keeps one small state per key (the last temperature, the show
-and click counts, a word's count) and, per micro-batch, sorts the key's new
+Each processor keeps one small state per key (the last temperature, the sum and
+count of a mean) and, per micro-batch, sorts the key's new
 rows by arrival order and computes its outputs with vectorised pandas code.
 Rows arrive in arrival order across micro-batches, so the stream gives the
 same rows as the batch job over the same input.
@@ -18,8 +18,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewater.operators.running import LARGEST_PART, PART_DIGITS
 
 JUMP_SCHEMA = "seq BIGINT, id STRING, prev_temperature DOUBLE, temperature DOUBLE"
-RATE_SCHEMA = "seq BIGINT, item_id INT, rate DOUBLE"
-WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, cnt BIGINT"
 
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -63,71 +61,6 @@ class JumpAlertProcessor(StatefulProcessor):
         pass
 
 
-class ClickRateProcessor(StatefulProcessor):
-    """Running clicks / shows per item; with ``distinct`` each (user, action) counts once."""
-
-    def __init__(self, distinct: bool = False):
-        self.distinct = distinct
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getValueState("counts", "shows BIGINT, clicks BIGINT")
-        if self.distinct:
-            self.seen = handle.getMapState("seen", "user_id STRING, action STRING", "flag BOOLEAN")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values("seq")
-        if self.distinct:
-            pdf = pdf.drop_duplicates(subset=["user_id", "action"], keep="first")
-            fresh = []
-            for user, action in zip(pdf["user_id"], pdf["action"]):
-                k = (None if user is None or (isinstance(user, float) and np.isnan(user)) else user, action)
-                new = not self.seen.containsKey(k)
-                if new:
-                    self.seen.updateValue(k, (True,))
-                fresh.append(new)
-            pdf = pdf[np.array(fresh, dtype=bool)]
-        shows0, clicks0 = self.counts.get() if self.counts.exists() else (0, 0)
-        shows = shows0 + np.cumsum((pdf["action"] == "show").to_numpy(dtype="int64"))
-        clicks = clicks0 + np.cumsum((pdf["action"] == "click").to_numpy(dtype="int64"))
-        if len(pdf):
-            self.counts.update((int(shows[-1]), int(clicks[-1])))
-        ok = shows > 0
-        if ok.any():
-            yield pd.DataFrame(
-                {
-                    "seq": pdf["seq"].to_numpy()[ok],
-                    "item_id": pdf["item_id"].to_numpy()[ok],
-                    "rate": clicks[ok].astype("float64") / shows[ok].astype("float64"),
-                }
-            )
-
-    def close(self) -> None:
-        pass
-
-
-class WordCountProcessor(StatefulProcessor):
-    """Each occurrence of a word with the word's count so far, in ``order`` within a batch."""
-
-    def __init__(self, order: tuple[str, ...] = ("line_id", "pos")):
-        self.order = list(order)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "cnt BIGINT")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows).sort_values(self.order)
-        start = self.count.get()[0] if self.count.exists() else 0
-        cnt = start + np.arange(1, len(pdf) + 1, dtype="int64")
-        self.count.update((int(cnt[-1]),))
-        out = {c: pdf[c].to_numpy() for c in self.order}
-        out["word"] = pdf["word"].to_numpy()
-        out["cnt"] = cnt
-        yield pd.DataFrame(out)
-
-    def close(self) -> None:
-        pass
-
-
 RISING_SCHEMA = "arm_seq BIGINT, id STRING, alert_time BIGINT, message STRING"
 
 
