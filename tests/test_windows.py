@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.operators import windows
+from tidewater.operators import dealing, windows
 
 
 def _windows(rows: list[tuple], size: int, slide: int) -> dict:
@@ -36,3 +37,12 @@ def test_ranges_distinct_values_and_counts(spark, size, slide):
     assert sorted(map(tuple, got)) == sorted((*w, len(set(v))) for w, v in by_end.items())
     got = windows.sliding_counts(df.where("v IS NOT NULL"), "k", "t", size, slide).collect()
     assert sorted(map(tuple, got)) == sorted((*w, len(v)) for w, v in by_end.items())
+
+
+def test_larger_tables_are_dealt_in_more_parts(spark, monkeypatch):
+    """A task's share of the windows does not grow with the table."""
+    monkeypatch.setattr(dealing, "PART_ROWS", 50)
+    df = spark.range(5000).selectExpr("id % 500 AS k", "id AS t")
+    for counts in (windows.sliding_counts(df, "k", "t", 60, 5), windows.sliding_distinct(df, "k", "t", "t", 60, 5)):
+        per_task = [r["keys"] for r in counts.groupBy(F.spark_partition_id()).agg(F.count_distinct("k").alias("keys")).collect()]
+        assert sum(per_task) == 500 and max(per_task) < 25
