@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from tidewater.llm.pseudo_likelihood import FEW_WORDS, Shape, score_documents
+from tidewater.llm.pseudo_likelihood import FEW_WORDS, Network, Shape, score_documents
 
 SCHEMA = "doc_id long, text string"
 
@@ -39,3 +41,15 @@ def test_probabilities_of_all_words_sum_to_one(spark, held):
 
 def test_units_grow_with_the_vocabulary():
     assert Shape().grown(1000) == Shape() and Shape().grown(8 * FEW_WORDS).units == 2 * Shape().units
+
+
+def test_scoring_works_in_place():
+    """The scores of all units are the largest table; a copy of it costs more time than its numbers."""
+    shape, words = Shape(), 2048
+    network, units = Network(shape), np.arange(words) % shape.units
+    context = np.stack([units] * 2 * shape.reach, axis=1)
+    tracemalloc.start()
+    network.log_probabilities(context, units)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * 4 * words * shape.units
