@@ -39,6 +39,34 @@ def test_ranges_distinct_values_and_counts(spark, size, slide):
     assert sorted(map(tuple, got)) == sorted((*w, len(v)) for w, v in by_end.items())
 
 
+def _rows_moved(df) -> int:
+    """Rows that all shuffles of ``df`` wrote together."""
+    df.collect()
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_ranges_pass_on_few_panes(spark):
+    """Readings are moved once, and after that only the panes that may hold an extreme; a missing key is a key."""
+    rng = random.Random(1)
+    rows = [(key, t, float(rng.randrange(1000))) for key in ("a", None) for t in range(0, 3600, 2)]
+    found = windows.sliding_range(spark.createDataFrame(rows, "k string, t long, v double"), "k", "t", "v", 600, 10)
+    held = _windows(rows, 600, 10)
+    assert {(r.k, r.window_start): (r.low, r.high) for r in found.collect()} == {w: (min(v), max(v)) for w, v in held.items()}
+    panes = len({(k, t // 10) for k, t, _ in rows})
+    assert _rows_moved(found) < len(rows) + panes
+
+
 def test_larger_tables_are_dealt_in_more_parts(spark, monkeypatch):
     """A task's share of the windows does not grow with the table."""
     monkeypatch.setattr(dealing, "PART_ROWS", 50)

sliding_temperature_range: pass on only panes that may hold an extreme

Symptom: The lowest and highest temperatures of the last hour shuffled seven times the bytes that the readings take on disk.
Evidence: For 2.8 million readings (0.02 GB), 44 MB were shuffled to find each pane's extremes, then every pane was sent twice more, 4.5 million rows or 101 MB.
Fix: Readings are dealt by sensor and hour, so each pane meets its neighbours in the same task. A pane that is neither lower nor higher than the eight before it, in the direction in which extremes are carried, is not sent on.
Effect: at 1 GB of input CPU 1010 -> 1093 s, shuffle 1.58 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 84 -> 111 MB; at 6 GB of input CPU 3867 -> 3947 s, shuffle 9.48 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 336 -> 285 MB; with hot keys, at 1 GB of input CPU 752 -> 762 s, shuffle 1.39 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 84 -> 111 MB.

@@ -89,6 +89,11 @@ def sliding_min(
     )
 
 
+# Panes with which ``sliding_range`` compares each one before passing it on.  More would
+# hold back a few more panes, but each pane costs as many comparisons.
+NEAR_PANES = 8
+
+
 def sliding_range(df: DataFrame, key: str, time_col: str, value_col: str, size: int, slide: int) -> DataFrame:
     """Least and greatest non-null, non-NaN value per key per sliding window, for any overlap.
 
@@ -96,18 +101,27 @@ def sliding_range(df: DataFrame, key: str, time_col: str, value_col: str, size:
     blocks as long as a window, so a window is the end of one block and the
     beginning of the next: its extremes are those running backwards from the
     block's end and those running forwards from the next one's beginning.  Each
-    value is looked at twice, not once per window.  A task holds one block of a
-    key at a time, at most ``size / gcd(size, slide)`` panes.
+    value is looked at twice, not once per window.  A pane that is neither lower
+    nor higher than the few before it changes no extreme and is not passed on.  A
+    task holds one block of a key at a time, at most ``size / gcd(size, slide)`` panes.
     """
     g = gcd(size, slide)
     v = F.col(value_col)
     kept = df.select(key, floor_to(F.col(time_col), g).alias("_p"), v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    panes = dealt(kept, key, "_p").groupBy(key, "_p").agg(F.min("_v").alias("low"), F.max("_v").alias("high"))
     p, block = F.col("_p"), F.col("_block")
-    # A pane serves the windows that start in its own block, and those that start in the block before.
     own = floor_to(p, size)
-    sides = F.array(F.struct(own.alias("_block"), F.lit(True).alias("_ending")), F.struct((own - size).alias("_block"), F.lit(False).alias("_ending")))
-    placed = dealt(panes.select(key, "_p", "low", "high", F.inline(sides)), key, "_block")
+    panes = dealt(kept, key, own).groupBy(key, own.alias("_own"), "_p").agg(F.min("_v").alias("low"), F.max("_v").alias("high"))
+    in_time = Window.partitionBy(key, "_own").orderBy("_p")
+
+    def side(of_block: Column, ending: bool, first: int, last: int) -> Column:
+        near = in_time.rowsBetween(first, last)
+        further = (F.col("low") < F.min("low").over(near)) | (F.col("high") > F.max("high").over(near))
+        return F.when(F.coalesce(further, F.lit(True)), F.struct(of_block.alias("_block"), F.lit(ending).alias("_ending")))
+
+    # A pane serves the windows that start in its own block, and those that start in the block before.
+    sides = F.array(side(F.col("_own"), True, 1, NEAR_PANES), side(F.col("_own") - size, False, -NEAR_PANES, -1))
+    served = panes.select(key, "_p", "low", "high", sides.alias("_sides"))
+    placed = dealt(served.select(key, "_p", "low", "high", F.inline(F.array_compact("_sides"))), key, "_block")
 
     # Backwards through the own block, forwards through the other.
     order = Window.partitionBy(key, "_block", "_ending").orderBy(F.when(F.col("_ending"), -p).otherwise(p))
