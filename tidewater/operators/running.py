@@ -205,9 +205,8 @@ def whole_parts(v: Column) -> list[Column]:
 
 
 def _mean(parts: list[Column], others: Column, n: Column) -> Column:
-    """Mean of ``n`` values from the sums of their parts."""
-    zero = F.lit(0).cast("decimal(38,0)")
-    shares = [_scaled((F.coalesce(part, zero) / n).cast("double"), -digits) for part, digits in zip(parts, PART_DIGITS)]
+    """Mean of ``n`` values from the sums of their parts; most values have one part, and the others need no division."""
+    shares = [F.coalesce(_scaled((part / n).cast("double"), -digits), F.lit(0.0)) for part, digits in zip(parts, PART_DIGITS)]
     mean = shares[0] + shares[1] + shares[2]
     return F.when(others.isNull(), mean).otherwise(mean + others / n)
 
@@ -237,18 +236,14 @@ def average_changelog(
     sc = running(apart, [key], [order], [*sums, Agg("_n", "count", v)], inclusive=False)
     before = [F.col(name) for name in values]
     now = [_plus(F.col(name), F.col(f"{name}_own")) for name in values]
-    sc = sc.withColumn("_new", _mean(now[:-1], now[-1], F.col("_n") + 1)).withColumn(
-        "_old", F.when(F.col("_n") > 0, _mean(before[:-1], before[-1], F.col("_n")))
+    new, old = F.col("_new"), F.col("_old")
+    means = sc.select(
+        order, key, _mean(now[:-1], now[-1], F.col("_n") + 1).alias("_new"),
+        F.when(F.col("_n") > 0, _mean(before[:-1], before[-1], F.col("_n"))).alias("_old"),
     )
-    changed = sc.where(F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.col("_new")))
-    events = F.when(
-        F.col("_old").isNull(), F.array(F.struct(F.lit(True).alias("is_add"), F.col("_new").alias("v")))
-    ).otherwise(
-        F.array(
-            F.struct(F.lit(False).alias("is_add"), F.col("_old").alias("v")),
-            F.struct(F.lit(True).alias("is_add"), F.col("_new").alias("v")),
-        )
-    )
-    return changed.select(order, key, F.inline(events)).select(
+    add, retract = (F.struct(F.lit(is_add).alias("is_add"), mean.alias("v")) for is_add, mean in ((True, new), (False, old)))
+    # Rows without a change are left out here: a filter would work out both means once more.
+    events = F.when(old.isNull(), F.array(add)).when(~old.eqNullSafe(new), F.array(retract, add))
+    return means.select(order, key, F.inline(events)).select(
         order, "is_add", key, F.col("v").alias(out_col)
     )
