@@ -61,6 +61,27 @@ def test_stopped_after_any_write(spark, data_root, folders, monkeypatch, writes_
     assert written == [len(expected), raw.count() - len(expected)]
 
 
+def test_messages_are_parsed_once(spark, folders, monkeypatch):
+    """All tables of a batch come from the same parsed messages, and invalid ones stay as they came."""
+    landing, output, checkpoint = folders
+    # Damaged, repeated and missing messages made up for the test.
+    raw = _messages(spark, ["a,1,40", "a,1,40", None, "", "a,2,NaN", "b,x,1", "b,x,1", ",3,20"]).withColumn("arrived_at", F.expr("nullif(arrived_at, timestamp_seconds(5))"))
+    raw.write.parquet(landing)
+    real, plans = monitoring.write_batch, {}
+
+    def noting(rows, folder, batch_id):
+        plans[os.path.basename(folder)] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return real(rows, folder, batch_id)
+
+    monkeypatch.setattr(monitoring, "write_batch", noting)
+    monitoring.run_monitoring(spark, landing, output, checkpoint)
+    assert {name for name, plan in plans.items() if "InMemoryRelation" in plan} >= {"readings", "quarantine", "alerts"}
+    quarantine = spark.read.parquet(f"{output}/quarantine").select(raw.columns)
+    assert sorted(quarantine.collect()) == sorted(raw.where("seq IN (2, 3, 5, 6)").collect())
+    readings = spark.read.parquet(f"{output}/readings").select("seq", "id", "timestamp", F.col("temperature").cast("string"))
+    assert sorted(map(tuple, readings.collect())) == [(0, "a", 1, "40.0"), (1, "a", 1, "40.0"), (4, "a", 2, "NaN"), (7, "", 3, "20.0")]
+
+
 def test_a_fall_in_the_last_batch_disarms(spark, folders):
     landing, output, checkpoint = folders
     for begin, texts in ((0, ["a,1,40", "a,2,41", None]), (3, ["a,3,40.5"])):

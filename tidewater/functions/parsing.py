@@ -111,10 +111,12 @@ def _with_fields(df: DataFrame, parsed: Column) -> DataFrame:
     return df.select(*others, F.inline(F.array(parsed)))
 
 
-def parsed_rows(df: DataFrame, valid: bool = True, value_col: str = "value", trimmed: bool = True) -> DataFrame:
-    """Only the valid (or only the invalid) messages, each parsed once."""
+def parsed_rows(df: DataFrame, valid: bool | None = True, value_col: str = "value", trimmed: bool = True) -> DataFrame:
+    """Only the valid (or only the invalid, or with None all) messages, each parsed once."""
     parsed = (reading_message if trimmed else untrimmed_message)(F.col(value_col))
-    keep = F.filter(F.array(parsed), lambda p: p["valid"] if valid else ~p["valid"])
+    keep = F.array(parsed)
+    if valid is not None:
+        keep = F.filter(keep, lambda p: p["valid"] if valid else ~p["valid"])
     others = [F.col(c) for c in df.columns if c not in PARSED_FIELDS]
     return df.select(*others, F.inline(keep))
 

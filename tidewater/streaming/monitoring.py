@@ -28,14 +28,20 @@ def monitoring_batch_writer(
     """``foreachBatch`` function writing ``readings``, ``quarantine`` and ``alerts`` below ``output``."""
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch(parsed_rows(batch_df, valid=False).select(*batch_df.columns), f"{output}/quarantine", batch_id)
-        valid = parsed_rows(batch_df.select("seq", "value")).select("seq", "id", "timestamp", "temperature")
-        readings = write_batch(valid, f"{output}/readings", batch_id)
+        # Parsed once for all tables; only invalid messages are kept as they came.
+        as_it_came = F.when(~F.col("valid"), F.struct(*batch_df.columns)).alias("invalid")
+        messages = parsed_rows(batch_df, valid=None).select("seq", "id", "timestamp", "temperature", as_it_came)
+        readings = messages.where("invalid IS NULL").drop("invalid")
 
         new = kept_values(readings).withColumns({"shown": F.col("temperature"), "carried": F.lit(False)})
         before = rows_carried(batch_df.sparkSession, carried, batch_id, TIMED_SCHEMA).withColumn("carried", F.lit(True))
-        rows = with_previous(before.unionByName(new)).persist()  # one scan for all alerts
+        rows = with_previous(before.unionByName(new))
+        messages.persist()
+        rows.persist()  # one scan for all alerts
         try:
+            write_batch(messages.where("invalid IS NOT NULL").select("invalid.*"), f"{output}/quarantine", batch_id)
+            write_batch(readings, f"{output}/readings", batch_id)
+
             checks = {"freezing": F.col("temperature") < freezing_below, "jump": jumped(threshold)}
             kinds = F.array_compact(F.array(*[F.when(check, F.lit(kind)) for kind, check in checks.items()]))
             at_once = rows.where(~F.col("carried")).select(
@@ -49,6 +55,7 @@ def monitoring_batch_writer(
             write_batch(rows_with_deadlines(rows, armed, delay), carried, batch_id)
         finally:
             rows.unpersist()
+            messages.unpersist()
 
     return write
 
